@@ -43,7 +43,7 @@ def json_string_field(raw: str | Column, field: str) -> Column:
     v = parsed_json(raw)
     path = f"$.{field}"
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-    is_string = F.schema_of_variant(F.variant_get(v, path)) == F.lit("STRING")
+    is_string = F.schema_of_variant(F.variant_get(v, path, "variant")) == F.lit("STRING")
     return F.when(is_object & is_string, F.try_variant_get(v, path, "string"))
 
 

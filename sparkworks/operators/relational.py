@@ -22,7 +22,7 @@ def rows_at_nth_highest(df: DataFrame, col: str, n: int = 2) -> DataFrame:
     chosen value reaches the scan as a scalar subquery."""
     if n < 1:
         raise ValueError("n is 1-based")
-    nth = (df.select(col).where(F.col(col).isNotNull()).groupBy(col).agg()
+    nth = (df.select(col).where(F.col(col).isNotNull()).distinct()
            .orderBy(F.col(col).desc()).offset(n - 1).limit(1))
     return df.where(F.col(col) == nth.scalar())
 
