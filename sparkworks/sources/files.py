@@ -33,6 +33,19 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], exact_newlines: b
     return reader.text(path if isinstance(path, str) else list(path))
 
 
+def relative_path(folder: str) -> Column:
+    """Path of the file a row was read from, relative to ``folder`` (from the
+    ``_metadata.file_path`` column of file sources)."""
+    root = folder.rstrip("/")
+    if "://" in root:
+        root = root.split("://", 1)[1]
+        root = root[root.index("/"):] if "/" in root else ""
+    elif root.startswith("file:"):
+        root = root[len("file:"):]
+    pattern = r"^.*?\Q" + root + r"\E/(.*)$"
+    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
+
+
 def write_lines(df: DataFrame, path: str, line: Column, single_file: bool = False) -> None:
     """Write one text line per row, built by the expression ``line``.
 
@@ -144,7 +157,7 @@ def read_csv_inferred(spark: SparkSession, path: str, null_value: str | None = N
 # ------------------------------------------------------- typed delimited text
 
 def read_delimited(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str,
-                   sep: str = ",", header: bool = False) -> DataFrame:
+                   sep: str = ",", header: bool = False, recursive: bool = False) -> DataFrame:
     """Delimited text under a declared schema.  Fields are neither quoted nor
     trimmed; a cell that does not parse as its declared type becomes null,
     extra fields are dropped and missing ones are null, so no line is lost."""
@@ -153,17 +166,20 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], schema: T.Str
             .option("quote", "").option("escape", "")
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("recursiveFileLookup", str(recursive).lower())
             .csv(path if isinstance(path, str) else list(path)))
 
 
 def read_delimited_complex(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
-                           sep: str = "|", header: bool = True) -> DataFrame:
+                           sep: str = "|", header: bool = True, recursive: bool = True,
+                           source_col: str | None = None) -> DataFrame:
     """Delimited text with a header, where array, map and struct cells are
     written as JSON.  Scalar cells parse as in :func:`read_delimited`."""
     as_text = T.StructType([T.StructField(f.name, f.dataType if _is_scalar(f.dataType) else T.StringType())
                             for f in schema.fields])
-    raw = read_delimited(spark, path, as_text, sep=sep, header=header)
-    cols = [F.from_json(F.col(f.name), f.dataType).alias(f.name) if not _is_scalar(f.dataType) else F.col(f.name)
+    raw = read_delimited(spark, path, as_text, sep=sep, header=header, recursive=recursive)
+    extra = [relative_path(path).alias(source_col)] if source_col and isinstance(path, str) else []
+    cols = extra + [F.from_json(F.col(f.name), f.dataType).alias(f.name) if not _is_scalar(f.dataType) else F.col(f.name)
             for f in schema.fields]
     return raw.select(*cols)
 
