@@ -34,13 +34,14 @@ def parsed_json(raw: str | Column) -> Column:
     return F.try_parse_json(_col(raw))
 
 
-def json_string_field(raw: str | Column, field: str) -> Column:
+def json_string_field(raw: str | Column, field: str, parsed: Column | None = None) -> Column:
     """The decoded string held by top-level key ``field`` of a JSON object.
 
     Null when the record is malformed or truncated, is not an object, lacks
     the key, or holds a non-string value (number, null, object, ...) there.
+    ``parsed`` may pass an already parsed variant of ``raw``.
     """
-    v = parsed_json(raw)
+    v = parsed if parsed is not None else parsed_json(raw)
     path = f"$.{field}"
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     is_string = F.schema_of_variant(F.variant_get(v, path, "variant")) == F.lit("STRING")

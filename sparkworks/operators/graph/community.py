@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.session import materialize
+from sparkworks.session import RoundKeeper, materialize
 
 
-def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5,
+                      checkpoint_every: int = 4) -> DataFrame:
     """Synchronous label propagation (Raghavan et al., 2007).
 
     Every vertex starts with its own id as label.  Each round every edge
@@ -16,7 +17,8 @@ def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5) -
     takes its most voted label, ties to the smallest, and keeps its label
     when it gets no vote.  Votes are counted per (vertex, label) with a
     partial aggregation, so a hub's votes are reduced before the shuffle."""
-    labels = materialize(vertices.select("id", F.col("id").alias("label")))
+    keeper = RoundKeeper(checkpoint_every)
+    labels = keeper.keep(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         by_src = routes.join(labels.select(F.col("id").alias("src"), F.col("label")), "src") \
             .select(F.col("dst").alias("id"), "label")
@@ -24,9 +26,11 @@ def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5) -
             .select(F.col("src").alias("id"), "label")
         votes = by_src.unionByName(by_dst).groupBy("id", "label").agg(F.count(F.lit(1)).alias("n"))
         best = votes.groupBy("id").agg(F.min_by("label", F.struct((-F.col("n")).alias("k"), F.col("label"))).alias("new"))
-        labels = materialize(labels.join(best, "id", "left")
-                             .select("id", F.coalesce("new", "label").alias("label")))
-    return labels
+        # Each round reads the labels three times, so they are kept between rounds.
+        labels = keeper.keep(labels.join(best, "id", "left").select("id", F.coalesce("new", "label").alias("label")))
+    out = materialize(labels)
+    keeper.release()
+    return out
 
 
 def triangle_count(vertices: DataFrame, routes: DataFrame) -> DataFrame:

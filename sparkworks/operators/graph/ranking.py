@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.session import materialize
+from sparkworks.session import RoundKeeper, materialize
 
 
 class ConvergenceError(RuntimeError):
@@ -40,7 +40,7 @@ def _spread(ranks: DataFrame, weighted: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, routes: DataFrame, reset: float = 0.15, tol: float = 0.01,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 200, checkpoint_every: int = 4) -> DataFrame:
     """Iterate ``r(v) = reset + (1 - reset) * sum r(u) / out(u)`` from r = 1
     until the largest change of any vertex is below ``tol``, then scale so
     the ranks sum to the vertex count.  Rank reaching a sink is not
@@ -48,30 +48,35 @@ def pagerank(vertices: DataFrame, routes: DataFrame, reset: float = 0.15, tol: f
     n = _partitions(routes)
     weighted = _weighted(routes, n)
     ids = vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = materialize(ids.withColumn("r", F.lit(1.0)))
+    keeper = RoundKeeper(checkpoint_every)
+    ranks = keeper.keep(ids.withColumn("r", F.lit(1.0)).repartition(n, "id"), force=True)
     try:
         for _ in range(max_iter):
             new = (ids.join(_spread(ranks, weighted), "id", "left")
                    .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r"))
                    .repartition(n, "id"))
-            new = materialize(new)
-            delta = new.join(ranks.withColumnRenamed("r", "_old"), "id") \
-                .agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
-            ranks = new
+            # The change is measured in the same job that computes the round.
+            new = new.join(ranks.withColumnRenamed("r", "_old"), "id") \
+                .select("id", "r", F.abs(F.col("r") - F.col("_old")).alias("_delta"))
+            new = keeper.keep(new, run=False)
+            delta = new.agg(F.max("_delta")).first()[0]
+            ranks = new.select("id", "r")
             if delta is None or delta < tol:
                 break
         else:
             raise ConvergenceError(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
-        total = ranks.agg(F.sum("r"), F.count(F.lit(1))).first()
+        final = materialize(ranks)
+        total = final.agg(F.sum("r"), F.count(F.lit(1))).first()
         scale = float(total[1]) / float(total[0]) if total[0] else 0.0
-        return ranks.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))
+        return final.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))
     finally:
+        keeper.release()
         weighted.unpersist()
         ids.unpersist()
 
 
 def personalized_pagerank(vertices: DataFrame, routes: DataFrame, source, reset: float = 0.1,
-                          rounds: int = 20) -> DataFrame:
+                          rounds: int = 20, checkpoint_every: int = 5) -> DataFrame:
     """Rank starting at, and resetting only to, ``source``: each round
     ``r'(v) = reset * [v = source] + (1 - reset) * sum r(u) / out(u)``, all
     vertices together; after ``rounds`` the ranks are divided by their sum.
@@ -80,14 +85,17 @@ def personalized_pagerank(vertices: DataFrame, routes: DataFrame, source, reset:
     weighted = _weighted(routes, n)
     ids = vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
     is_source = F.col("id") == F.lit(source)
-    ranks = materialize(ids.withColumn("r", F.when(is_source, 1.0).otherwise(0.0)))
+    ranks = materialize(ids.withColumn("r", F.when(is_source, 1.0).otherwise(0.0)).repartition(n, "id"))
     try:
-        for _ in range(rounds):
-            new = (ids.join(_spread(ranks, weighted), "id", "left")
-                   .select("id", (F.when(is_source, reset).otherwise(0.0)
-                                  + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r"))
-                   .repartition(n, "id"))
-            ranks = materialize(new)
+        for i in range(1, rounds + 1):
+            ranks = (ids.join(_spread(ranks, weighted), "id", "left")
+                     .select("id", (F.when(is_source, reset).otherwise(0.0)
+                                    + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r"))
+                     .repartition(n, "id"))
+            # No action is needed between rounds; every few rounds the state
+            # is checkpointed, which runs them and bounds the lineage.
+            if i % checkpoint_every == 0 or i == rounds:
+                ranks = materialize(ranks)
         total = ranks.agg(F.sum("r")).first()[0] or 0.0
         scale = 1.0 / total if total else 0.0
         return ranks.select("id", (F.col("r") * F.lit(scale)).alias("rank"))

@@ -3,37 +3,48 @@ links."""
 
 from __future__ import annotations
 
-import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import json_string_field, parsed_json, replace_literal
 from sparkworks.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 
-def post_texts_of(posts: DataFrame, observation: Observation | None = None) -> DataFrame:
+def post_texts_of(posts: DataFrame, metrics_name: str | None = None) -> DataFrame:
     """``seq, text`` for every record that is one complete JSON object with a
     string ``text``; everything else is skipped.
 
-    With an ``observation``, the counts of records read, malformed records
-    and records without a string text are collected as the job runs (no
-    extra pass)."""
-    extracted = posts.select("seq", json_string_field("raw", "text").alias("text"),
-                             parsed_json("raw").isNull().alias("_malformed"))
-    if observation is not None:
+    With ``metrics_name``, the counts of records read, malformed records and
+    records without a string text are published as named observed metrics
+    while the job runs (no extra pass); query listeners receive them."""
+    # Parse once; the later projection reuses the variant.
+    parsed = posts.select("seq", parsed_json("raw").alias("_v"))
+    extracted = parsed.select("seq", json_string_field("raw", "text", F.col("_v")).alias("text"),
+                              F.col("_v").isNull().alias("_malformed"))
+    if metrics_name is not None:
         extracted = extracted.observe(
-            observation, F.count(F.lit(1)).alias("records"),
+            metrics_name, F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("_malformed")).alias("malformed"),
             F.count_if(~F.col("_malformed") & F.col("text").isNull()).alias("without_text"))
     return extracted.where(F.col("text").isNotNull()).select("seq", "text")
 
 
+def skipped_post_counts(posts: DataFrame) -> DataFrame:
+    """One row: records read, malformed records (not one complete JSON
+    document) and well-formed records without a string text."""
+    parsed = posts.select(parsed_json("raw").alias("_v"))
+    flags = parsed.select(F.col("_v").isNull().alias("malformed"),
+                          json_string_field("raw", "text", F.col("_v")).isNull().alias("no_text"))
+    return flags.agg(F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"),
+                     F.count_if(~F.col("malformed") & F.col("no_text")).alias("without_text"))
+
+
 def post_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text of each well-formed post; skipped-record counts are observed."""
-    return post_texts_of(read_table(spark, base_dir, "posts"), Observation("post_texts"))
+    """Text of each well-formed post; skipped-record counts are published as
+    the observed metrics ``post_texts``."""
+    return post_texts_of(read_table(spark, base_dir, "posts"), "post_texts")
 
 
 def replace_http_links(spark: SparkSession, base_dir: str) -> DataFrame:

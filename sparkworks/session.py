@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,4 +69,55 @@ def materialize(df: DataFrame) -> DataFrame:
     written data, cutting its lineage.  Used inside iterative jobs so that
     plans stay small and a lost executor does not replay earlier rounds."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first so that the checkpoint write does not recompute the plan.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+class RoundKeeper:
+    """Keeps the state of an iterative job between rounds: cached in memory
+    (spilling to disk) each round, checkpointed every ``every`` rounds so
+    lineage, and the work a lost executor can force to be redone, stay
+    bounded."""
+
+    def __init__(self, every: int = 4):
+        self.every = max(1, every)
+        self.rounds = 0
+        self._current: DataFrame | None = None
+        self._previous: DataFrame | None = None
+
+    def keep(self, df: DataFrame, force: bool = False, run: bool = True) -> DataFrame:
+        """Return ``df`` made durable for the next round.
+
+        With ``run=False`` the caller promises an action on the result
+        before the next call (for example its convergence check), which
+        fills the cache; the previous round's cache is released only once
+        the new state has been computed."""
+        self.rounds += 1
+        if self._previous is not None:
+            self._previous.unpersist()
+            self._previous = None
+        if force or self.rounds % self.every == 0:
+            out = materialize(df)
+            cached = None
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = out
+            if run:
+                out.count()
+        if run or cached is None:
+            if self._current is not None:
+                self._current.unpersist()
+        else:
+            self._previous = self._current
+        self._current = cached
+        return out
+
+    def release(self) -> None:
+        for df in (self._previous, self._current):
+            if df is not None:
+                df.unpersist()
+        self._previous = self._current = None

@@ -79,7 +79,9 @@ def time_bucket_start(ts: str | Column, seconds: int) -> Column:
 
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """Posts that are one JSON object with a string text, with that text."""
-    return posts.withColumn("text", json_string_field("raw", "text")).where(F.col("text").isNotNull())
+    parsed = posts.withColumn("_v", F.try_parse_json("raw"))
+    return (parsed.withColumn("text", json_string_field("raw", "text", F.col("_v"))).drop("_v")
+            .where(F.col("text").isNotNull()))
 
 
 def keyword_word_counts(posts: DataFrame, keywords=DEFAULT_KEYWORDS, seconds: int = 3) -> DataFrame:
