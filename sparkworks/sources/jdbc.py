@@ -40,16 +40,21 @@ def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str]
     if column_types:
         props["createTableColumnTypes"] = column_types
     out = df
-    if key:
-        try:
-            existing = df.sparkSession.read.jdbc(url, table, properties=dict(properties or {})).select(*key)
-            out = df.join(existing, list(key), "left_anti")
-        except Exception as exc:  # the table does not exist yet
-            if "not" not in str(exc).lower() and "exist" not in str(exc).lower():
-                raise
+    if key and table_exists(df.sparkSession, url, table, properties):
+        existing = df.sparkSession.read.jdbc(url, table, properties=dict(properties or {})).select(*key)
+        out = df.join(existing, list(key), "left_anti")
     out.write.jdbc(url, table, mode="append", properties=props)
 
 
+def table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> bool:
+    """Whether the database answers a schema-only query on ``table``."""
+    try:
+        spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) probe", properties=dict(properties or {})).schema
+    except Exception:
+        return False
+    return True
+
+
 def table_to_files(spark: SparkSession, url: str, table: str, path: str, sep: str = ",",
                    properties: dict[str, str] | None = None, partition_column: str | None = None) -> DataFrame:
     """Copy a database table to delimited text files (no header, nulls as
