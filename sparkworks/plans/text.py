@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import first_sentence
 from sparkworks.operators import text as textops
+from sparkworks.operators.ordering import with_position
 from sparkworks.sources import catalog, files
 from sparkworks.sources.tables import read_table
 from sparkworks.session import fresh_name, fresh_path
@@ -27,6 +28,17 @@ def word_counts_to_text(spark: SparkSession, base_dir: str, output: str | None =
     return files.parse_tab_records(files.read_lines(spark, output, exact_newlines=True))
 
 
+def word_count_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whitespace-token frequencies of every line of every file under
+    ``folder`` (sub-folders included), written as ``word<TAB>n`` text and
+    returned as read back from that output."""
+    lines = files.read_lines(spark, folder, exact_newlines=True, recursive=True)
+    counts = textops.word_count(lines, "value", "whitespace")
+    output = output or fresh_path(spark, "word_count")
+    files.write_lines(counts, output, files.tab_record("word", "n"))
+    return files.parse_tab_records(files.read_lines(spark, output, exact_newlines=True))
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
@@ -96,7 +108,6 @@ def warehouse_regex_counts(spark: SparkSession, base_dir: str, table: str | None
     catalog.save_table(_lines(spark, base_dir).select("value"), table, fresh_path(spark, table))
     catalog.analyze(spark, table)
     counts = textops.word_count(spark.table(table), "value", "regex")
-    from sparkworks.operators.ordering import with_position
     return with_position(counts, ["word"], "pos").select("pos", "word", "n")
 
 

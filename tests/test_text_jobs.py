@@ -20,3 +20,14 @@ CASES = [
 def test_text_job_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     base = small_dir if which == "small" else odd_dir
     assert_same(job(spark, base), base, sql)
+
+
+def test_word_count_reads_every_file_of_a_folder(spark, scratch):
+    import os
+    os.makedirs(os.path.join(scratch, "in", "sub"))
+    with open(os.path.join(scratch, "in", "a.txt"), "w") as fh:
+        fh.write("the cat\n\n the\tend\r\n")
+    with open(os.path.join(scratch, "in", "sub", "b.txt"), "w") as fh:
+        fh.write("The cat.\n")
+    got = {r.word: r.n for r in jobs.word_count_folder(spark, os.path.join(scratch, "in")).collect()}
+    assert got == {"the": 2, "cat": 1, "end": 1, "The": 1, "cat.": 1}
