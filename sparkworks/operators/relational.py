@@ -145,14 +145,23 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return out.select(*[c for c in df.columns if c in out.columns])
 
 
-def pack_struct(df: DataFrame, cols: Sequence[str], name: str) -> Column:
+def pack_struct(cols: Sequence[str], name: str) -> Column:
+    """Columns combined into one struct column, fields named after them."""
     return F.struct(*[F.col(c) for c in cols]).alias(name)
 
 
-def pack_array(df: DataFrame, cols: Sequence[str], name: str) -> Column:
+def pack_array(cols: Sequence[str], name: str) -> Column:
+    """Columns of one type combined into one array column, in order."""
     return F.array(*[F.col(c) for c in cols]).alias(name)
 
 
+def secondary_sort_rows(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same order as :func:`secondary_sort` without building lists: rows
+    hash-partitioned by the keys and sorted within each partition by keys and
+    value, for groups too large for one row.  Spills like any sort."""
+    return df.repartition(*keys).sortWithinPartitions(*keys, value)
+
+
 def common_elements(a: str | Column, b: str | Column) -> Column:
     """Sorted set of the values present in both lists."""
     ca = F.col(a) if isinstance(a, str) else a

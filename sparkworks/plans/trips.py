@@ -142,8 +142,7 @@ FROM (SELECT trip_id, duration,
 
 def station_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each station's latitude and longitude packed into one struct."""
-    s = _stations(spark, base_dir)
-    return s.select("station_id", F.struct("lat", "long").alias("loc"))
+    return _stations(spark, base_dir).select("station_id", rel.pack_struct(["lat", "long"], "loc"))
 
 
 STATION_COORDINATES_SQL = """
@@ -153,7 +152,7 @@ SELECT station_id, {'lat': lat, 'long': long} AS loc FROM stations
 
 def trip_endpoints_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trips row's start and end terminals as a two-element array."""
-    return _trips(spark, base_dir).select("trip_id", F.array("start_terminal", "end_terminal").alias("ends"))
+    return _trips(spark, base_dir).select("trip_id", rel.pack_array(["start_terminal", "end_terminal"], "ends"))
 
 
 TRIP_ENDPOINTS_ARRAY_SQL = """
@@ -178,12 +177,14 @@ FROM stations
 def trips_per_landmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips (one per trip id) and distinct start stations per city, by SQL
     over named views of trips and stations."""
-    _trips(spark, base_dir).createOrReplaceTempView("trips")
-    _stations(spark, base_dir).createOrReplaceTempView("stations")
-    return spark.sql("""
+    # View names are unique so that a caller's own views are never replaced.
+    trips_view, stations_view = fresh_name("trips"), fresh_name("stations")
+    _trips(spark, base_dir).createOrReplaceTempView(trips_view)
+    _stations(spark, base_dir).createOrReplaceTempView(stations_view)
+    return spark.sql(f"""
         SELECT s.landmark, count(*) AS n_trips, count(DISTINCT t.start_terminal) AS n_stations
-        FROM (SELECT DISTINCT trip_id, start_terminal FROM trips) t
-        JOIN stations s ON t.start_terminal = s.station_id
+        FROM (SELECT DISTINCT trip_id, start_terminal FROM {trips_view}) t
+        JOIN {stations_view} s ON t.start_terminal = s.station_id
         GROUP BY s.landmark
     """)
 
