@@ -106,3 +106,15 @@ def top_routes(edges: DataFrame, vertices: DataFrame, k: int = 10, name_col: str
     return (best.join(names.select(F.col("id").alias("src"), F.col(name_col).alias("src_name")), "src", "left")
             .join(names.select(F.col("id").alias("dst"), F.col(name_col).alias("dst_name")), "dst", "left")
             .select(F.col("rank").cast("int"), "src", "dst", "n", "src_name", "dst_name"))
+
+
+def save_graph(vertices: DataFrame, edges: DataFrame, path: str) -> None:
+    """Store a graph as two Parquet datasets, ``<path>/vertices`` and
+    ``<path>/edges``; fails when they exist."""
+    vertices.write.mode("errorifexists").parquet(f"{path}/vertices")
+    edges.write.mode("errorifexists").parquet(f"{path}/edges")
+
+
+def load_graph(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``(vertices, edges)`` stored by :func:`save_graph`."""
+    return spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges")

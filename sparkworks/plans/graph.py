@@ -150,10 +150,9 @@ def save_graph(spark: SparkSession, base_dir: str, output: str | None = None) ->
     Parquet datasets; return the edges as read back."""
     output = output or fresh_path(spark, "station_graph")
     vertices = _stations(spark, base_dir).withColumnRenamed("station_id", "id")
-    edges = trip_edges(spark, base_dir)
-    vertices.write.mode("errorifexists").parquet(f"{output}/vertices")
-    edges.write.mode("errorifexists").parquet(f"{output}/edges")
-    return spark.read.parquet(f"{output}/edges").select("trip_id", "src", "dst", "duration", "start_date")
+    model.save_graph(vertices, trip_edges(spark, base_dir), output)
+    _, edges = model.load_graph(spark, output)
+    return edges.select("trip_id", "src", "dst", "duration", "start_date")
 
 
 SAVE_GRAPH_SQL = """

@@ -177,16 +177,12 @@ FROM stations
 def trips_per_landmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips (one per trip id) and distinct start stations per city, by SQL
     over named views of trips and stations."""
-    # View names are unique so that a caller's own views are never replaced.
-    trips_view, stations_view = fresh_name("trips"), fresh_name("stations")
-    _trips(spark, base_dir).createOrReplaceTempView(trips_view)
-    _stations(spark, base_dir).createOrReplaceTempView(stations_view)
-    return spark.sql(f"""
+    return catalog.sql_over_views(spark, """
         SELECT s.landmark, count(*) AS n_trips, count(DISTINCT t.start_terminal) AS n_stations
-        FROM (SELECT DISTINCT trip_id, start_terminal FROM {trips_view}) t
-        JOIN {stations_view} s ON t.start_terminal = s.station_id
+        FROM (SELECT DISTINCT trip_id, start_terminal FROM {trips}) t
+        JOIN {stations} s ON t.start_terminal = s.station_id
         GROUP BY s.landmark
-    """)
+    """, trips=_trips(spark, base_dir), stations=_stations(spark, base_dir))
 
 
 TRIPS_PER_LANDMARK_SQL = """

@@ -4,6 +4,7 @@ loaded rows, compute statistics and profile tables."""
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,18 @@ def stored_statistics(spark: SparkSession, name: str) -> DataFrame:
                        F.regexp_extract(text, r"([0-9]+) rows", 1).try_cast("bigint").alias("n_rows"))
 
 
+def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword DataFrame available as a view.  The SQL
+    names a view as ``{name}``; views are registered under unique names so
+    that a caller's own views are never replaced."""
+    names = {}
+    for key, df in tables.items():
+        view = f"{_check_name(key)}_{uuid.uuid4().hex[:12]}"
+        df.createOrReplaceTempView(view)
+        names[key] = view
+    return spark.sql(sql.format(**names))
+
+
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:
     """Catalog table over existing Parquet data, without copying it."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_name(name)} USING parquet LOCATION '{path}'")

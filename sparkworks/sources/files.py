@@ -104,6 +104,24 @@ def parse_set_records(lines: DataFrame) -> DataFrame:
          .otherwise(F.split(items, ",").cast("array<bigint>")).alias("common"))
 
 
+def parse_records(lines: DataFrame, sep: str, fields: dict[str, int], arity: int | None = None,
+                  text_col: str = "value") -> DataFrame:
+    """Split each line at the regular expression ``sep`` and pick fields by
+    0-based position (``fields`` maps an output name to a position).  With
+    ``arity``, lines with another field count are dropped; otherwise a
+    missing position reads as null."""
+    parts = F.split(F.col(text_col), sep, -1)
+    out = lines.select(parts.alias("_parts"))
+    if arity is not None:
+        out = out.where(F.size("_parts") == arity)
+    return out.select(*[F.get(F.col("_parts"), pos).alias(name) for name, pos in fields.items()])
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Columnar output; fails when the path exists."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 # ---------------------------------------------------------------------- CSV
 
 def write_csv(df: DataFrame, path: str, header: bool = False, null_value: str | None = None,

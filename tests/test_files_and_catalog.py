@@ -103,3 +103,20 @@ def test_catalog_append_and_profile(spark, scratch):
     prof = catalog.table_profile(spark, {"s": name}).first()
     assert (prof.table_name, prof.n_rows, prof.n_columns, prof.columns) == ("s", 2, 3, ["id", "name", "x"])
     assert prof.size_bytes > 0
+
+
+def test_parse_records_by_position_and_arity(spark):
+    lines = spark.createDataFrame([("1,a,x",), ("2,b",), ("3,c,y,z",)], "value string")
+    got = files.parse_records(lines, ",", {"id": 0, "third": 2}, arity=3).collect()
+    assert [tuple(r) for r in got] == [("1", "x")]
+    loose = files.parse_records(lines, ",", {"id": 0, "third": 2}).orderBy("id").collect()
+    assert [tuple(r) for r in loose] == [("1", "x"), ("2", None), ("3", "y")]
+
+
+def test_sql_over_views_leaves_callers_views_alone(spark):
+    mine = spark.createDataFrame([(9,)], "x int")
+    mine.createOrReplaceTempView("t")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    out = catalog.sql_over_views(spark, "SELECT sum(x) AS s FROM {t}", t=df)
+    assert out.first().s == 3
+    assert spark.table("t").first().x == 9
