@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.ordering import top_k
+from sparkworks.session import materialize
 
 
 def edges_from_rows(rows: DataFrame, edge_id: str, src: str, dst: str) -> DataFrame:
@@ -99,12 +100,18 @@ def edge_triplets(edges: DataFrame, vertices: DataFrame, src_id=None, dst_id=Non
 
 def top_routes(edges: DataFrame, vertices: DataFrame, k: int = 10, name_col: str = "name") -> DataFrame:
     """The k most frequent (src, dst) pairs, ties by src then dst, with both
-    ends' names (null for unknown ends).  Only the k winners meet the
-    vertex table."""
-    best = top_k(collapse_edges(edges), [F.col("n").desc(), F.col("src"), F.col("dst")], k, "rank")
-    names = vertices.select("id", name_col)
-    return (best.join(names.select(F.col("id").alias("src"), F.col(name_col).alias("src_name")), "src", "left")
-            .join(names.select(F.col("id").alias("dst"), F.col(name_col).alias("dst_name")), "dst", "left")
+    ends' names (null for unknown ends).
+
+    Only the winners meet the vertex table: their at most 2k end ids are
+    broadcast to cut the vertex table down first (vertex ids are unique, so
+    the cut table has at most 2k rows and is broadcast in turn)."""
+    # The k winners are computed once and kept, as both joins read them.
+    best = materialize(top_k(collapse_edges(edges), [F.col("n").desc(), F.col("src"), F.col("dst")], k, "rank"))
+    ends = best.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    names = vertices.select("id", name_col).join(F.broadcast(ends), "id", "left_semi")
+    src_names = F.broadcast(names.select(F.col("id").alias("src"), F.col(name_col).alias("src_name")))
+    dst_names = F.broadcast(names.select(F.col("id").alias("dst"), F.col(name_col).alias("dst_name")))
+    return (best.join(src_names, "src", "left").join(dst_names, "dst", "left")
             .select(F.col("rank").cast("int"), "src", "dst", "n", "src_name", "dst_name"))
 
 
