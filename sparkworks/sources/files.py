@@ -43,7 +43,10 @@ def relative_path(folder: str) -> Column:
     elif root.startswith("file:"):
         root = root[len("file:"):]
     pattern = r"^.*?\Q" + root + r"\E/(.*)$"
-    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
+    # The path is URI-encoded, which leaves '+' as is; URL decoding would
+    # turn it into a space, so it is escaped first.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(decoded, pattern, 1)
 
 
 def write_lines(df: DataFrame, path: str, line: Column, single_file: bool = False) -> None:
