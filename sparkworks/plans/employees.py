@@ -34,6 +34,7 @@ KEYED_EMPLOYEES_SQL = f"SELECT * FROM {_KEYED_SQL}"
 
 
 def projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id, last name, job title and hire date of every employee in the keyed table."""
     return employees(spark, base_dir).select("employee_id", "lastname", "jobtitle", "hiredate")
 
 
@@ -58,6 +59,7 @@ HIRED_ON_SQL = f"SELECT employee_id, lastname, jobtitle, salary FROM {_KEYED_SQL
 
 
 def salary_equals(spark: SparkSession, base_dir: str, salary: int = 45000) -> DataFrame:
+    """Employees with a given salary, with their manager id."""
     return employees(spark, base_dir).where(F.col("salary") == salary) \
         .select("employee_id", "lastname", "salary", "managerid")
 

@@ -97,6 +97,7 @@ GROUP BY distributer_name
 
 
 def out_by_name_and_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total outgoing volume per distributor name and year."""
     return _fuel(spark, base_dir).groupBy("distributer_name", "year") \
         .agg(F.sum("vol_out").cast("bigint").alias("total_out"))
 

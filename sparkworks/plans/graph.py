@@ -66,6 +66,7 @@ COLLAPSED_ROUTES_SQL = f"SELECT src, dst, count(*)::BIGINT AS n FROM {_EDGES} GR
 
 
 def station_in_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming trip count per terminal (one edge per trip id); terminals with none are omitted."""
     return model.in_degrees(trip_edges(spark, base_dir).select("src", "dst"))
 
 
@@ -73,6 +74,7 @@ STATION_IN_DEGREES_SQL = f"SELECT dst AS id, count(*)::BIGINT AS in_degree FROM
 
 
 def station_out_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outgoing trip count per terminal (one edge per trip id); terminals with none are omitted."""
     return model.out_degrees(trip_edges(spark, base_dir).select("src", "dst"))
 
 
@@ -109,6 +111,7 @@ WHERE rank <= 10
 
 
 def degree_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-degree over out-degree for terminals that both start and end trips."""
     return model.degree_ratio(trip_edges(spark, base_dir).select("src", "dst"))
 
 
@@ -120,6 +123,7 @@ JOIN (SELECT src AS id, count(*) AS n FROM {_EDGES} GROUP BY src) o ON i.id = o.
 
 
 def reciprocal_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station pairs with trips both ways, with both edge counts and the number of matched edge pairs."""
     return model.reciprocal_edges(trip_edges(spark, base_dir).select("src", "dst"))
 
 
@@ -161,6 +165,7 @@ SELECT DISTINCT trip_id, start_terminal AS src, end_terminal AS dst, duration, s
 
 
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangles through each station of the undirected, loop-free trip graph (0 when none)."""
     return community.triangle_count(station_vertices(spark, base_dir), station_routes(spark, base_dir))
 
 
@@ -173,6 +178,7 @@ SELECT v.id, (SELECT count(*) FROM p WHERE p.id = v.id)::BIGINT AS n FROM {_VERT
 
 
 def landmark_distances(spark: SparkSession, base_dir: str, landmarks=(2, 3)) -> DataFrame:
+    """Least hops from every station to each landmark station along trip direction."""
     return traversal.landmark_distances(station_vertices(spark, base_dir), station_routes(spark, base_dir),
                                         landmarks)
 
@@ -189,10 +195,12 @@ SELECT id, landmark, min(hops)::INTEGER AS hops FROM r GROUP BY id, landmark
 
 
 def pagerank(spark: SparkSession, base_dir: str, reset: float = 0.15, tol: float = 0.01) -> DataFrame:
+    """PageRank over distinct routes, iterated to a tolerance and scaled to sum to the vertex count."""
     return ranking.pagerank(station_vertices(spark, base_dir), station_routes(spark, base_dir), reset, tol)
 
 
 def transition_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank's edge weights: one over the source's number of distinct routes."""
     return ranking.transition_weights(station_routes(spark, base_dir))
 
 
@@ -204,16 +212,19 @@ FROM {_ROUTES} r JOIN (SELECT src, count(*) AS n FROM {_ROUTES} GROUP BY src) o
 
 def personalized_pagerank(spark: SparkSession, base_dir: str, source: int = 2, reset: float = 0.1,
                           rounds: int = 20) -> DataFrame:
+    """PageRank restarting only at one source station, fixed rounds, scaled to sum to one."""
     return ranking.personalized_pagerank(station_vertices(spark, base_dir), station_routes(spark, base_dir),
                                          source, reset, rounds)
 
 
 def label_propagation(spark: SparkSession, base_dir: str, rounds: int = 5) -> DataFrame:
+    """Community labels of stations after synchronous label-propagation rounds."""
     return community.label_propagation(station_vertices(spark, base_dir), station_routes(spark, base_dir), rounds)
 
 
 def shortest_paths(spark: SparkSession, base_dir: str, from_id: int = 21, to_id: int = 2,
                    max_len: int = 10) -> DataFrame:
+    """Every shortest directed route between two stations, up to a length limit."""
     return traversal.shortest_paths(station_routes(spark, base_dir, loops=False), from_id, to_id, max_len)
 
 
@@ -234,6 +245,7 @@ SELECT path, len::INTEGER AS len FROM p WHERE last = 2 AND len = (SELECT level F
 
 
 def bfs_levels(spark: SparkSession, base_dir: str, start: int = 2) -> DataFrame:
+    """Stations reachable from a start station with their hop distance."""
     return traversal.bfs_levels(station_routes(spark, base_dir), start)
 
 

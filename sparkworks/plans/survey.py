@@ -53,6 +53,7 @@ GROUP BY submitted_at, age, gender, country HAVING count(*) > 1
 
 
 def age_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average, minimum and maximum stated age and the row count, with no cleaning."""
     s = rel.column_stats(_survey(spark, base_dir), "age")
     return s.select(F.col("avg").alias("avg_age"), F.col("min").alias("min_age"),
                     F.col("max").alias("max_age"), "n")
@@ -108,6 +109,7 @@ FROM survey_responses
 
 
 def treatment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer count per country and treatment answer."""
     return _survey(spark, base_dir).groupBy("country", "treatment").agg(F.count(F.lit(1)).alias("n"))
 
 
