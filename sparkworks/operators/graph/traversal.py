@@ -14,10 +14,6 @@ from pyspark.sql import types as T
 from sparkworks.session import materialize
 
 
-class TraversalLimitError(RuntimeError):
-    """A traversal did not finish within its round limit."""
-
-
 def multi_source_levels(edges: DataFrame, sources: DataFrame, reverse: bool = False,
                         max_rounds: int | None = None, level_col: str = "level") -> DataFrame:
     """Least hop counts from each source, following edge direction (or

@@ -56,6 +56,16 @@ def inverted_index(df: DataFrame, text_col: str = "value", id_col: str = "file_n
     return word_count(df, text_col, mode, by=(id_col,)).select("word", id_col, "n")
 
 
+def inverted_index_by_first_token(df: DataFrame, text_col: str = "value", mode: str = "whitespace") -> DataFrame:
+    """Inverted index of lines whose first token names them: every later
+    token of a line is posted under that name (``word, id, n``).  Lines with
+    a single token post nothing."""
+    toks = df.select(tokens(text_col, mode).alias("_t")).where(F.size("_t") > 1)
+    rows = toks.select(F.get(F.col("_t"), 0).alias("id"),
+                       F.explode(F.slice(F.col("_t"), 2, F.size(F.col("_t")) - 1)).alias("word"))
+    return rows.groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def postings(index: DataFrame, id_col: str = "file_name") -> DataFrame:
     """The inverted index folded into one sorted posting list per word.  Use
     only where posting lists are known to be small."""

@@ -78,3 +78,13 @@ def test_numbers_never_fail(spark):
         12345, 42, 7, -3, None, None, None, None, None, None]
     m = spark.createDataFrame([(s,) for s in ["$1,234", "1234.00", "", None, "$", "abc", "$12.5"]], "a string")
     assert [r[0] for r in m.select(numbers.money("a")).collect()] == [1234.0, 1234.0, None, None, None, None, 12.5]
+
+
+def test_inverted_index_forms(spark):
+    lines = spark.createDataFrame([("d1 a b a",), ("d2 b",), ("d3",), ("",)], "value string")
+    got = {(r.word, r.id): r.n for r in textops.inverted_index_by_first_token(lines).collect()}
+    assert got == {("a", "d1"): 2, ("b", "d1"): 1, ("b", "d2"): 1}
+    files = spark.createDataFrame([("f1", "x y x"), ("f2", "y")], "file_name string, value string")
+    index = textops.inverted_index(files, "value", "file_name")
+    lists = {r.word: [(p.file_name, p.n) for p in r.postings] for r in textops.postings(index).collect()}
+    assert lists == {"x": [("f1", 2)], "y": [("f1", 1), ("f2", 1)]}
