@@ -275,12 +275,14 @@ def nested_delimited_line(df: DataFrame, schema: T.StructType, field_sep: str =
 # --------------------------------------------------------- mixed documents
 
 def load_json_and_csv(spark: SparkSession, json_path: str, csv_path: str, schema: T.StructType,
-                      list_columns: dict[str, str]) -> DataFrame:
+                      list_columns: dict[str, str], json_multi_line: bool = False) -> DataFrame:
     """One table from a set delivered half as JSON arrays of objects and half
     as CSV with a header.  ``list_columns`` maps each column that is a JSON
     list but a joined string in the CSV to the separator it is joined with.
-    Keys missing from a JSON object read as null."""
-    json_part = spark.read.schema(schema).option("multiLine", "false").json(json_path)
+    Keys missing from a JSON object read as null.  JSON files hold one array
+    (or object) per line; with ``json_multi_line`` each file is one JSON
+    document that may span lines (each file is then read by one task)."""
+    json_part = spark.read.schema(schema).option("multiLine", str(json_multi_line).lower()).json(json_path)
     csv_part = read_csv_header(spark, csv_path, multi_line=True)
     casted = []
     for f in schema.fields:

@@ -120,3 +120,14 @@ def test_sql_over_views_leaves_callers_views_alone(spark):
     out = catalog.sql_over_views(spark, "SELECT sum(x) AS s FROM {t}", t=df)
     assert out.first().s == 3
     assert spark.table("t").first().x == 9
+
+
+def test_pretty_printed_json_array(spark, scratch):
+    jpath, cpath = os.path.join(scratch, "j"), os.path.join(scratch, "c")
+    os.makedirs(jpath)
+    with open(os.path.join(jpath, "a.json"), "w") as fh:
+        fh.write('[\n  {"movie_id": 2,\n   "genres": ["A"]},\n  {"movie_id": 4, "title": "T", "genres": []}\n]\n')
+    spark.createDataFrame([(1, "X", "A|B")], "movie_id long, title string, genres string") \
+        .write.option("header", "true").csv(cpath)
+    got = {r.movie_id: (r.title, r.genres) for r in loads.load_movie_catalogue(spark, jpath, cpath, True).collect()}
+    assert got == {2: (None, ["A"]), 4: ("T", []), 1: ("X", ["A", "B"])}
