@@ -38,12 +38,14 @@ def distinct_routes(edge_rows: DataFrame, src: str = "src", dst: str = "dst", lo
 
 def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertex count, edge count and the number of distinct vertices used by
-    edges, in one row."""
-    nv = vertices.agg(F.count_distinct("id").alias("n_vertices"))
-    ne = edges.agg(F.count(F.lit(1)).alias("n_edges"))
-    nev = (edges.select(F.explode(F.array("src", "dst")).alias("id")).agg(F.count_distinct("id").alias("n_edge_vertices")))
-    return nv.select(F.col("n_vertices").cast("bigint"), ne.select("n_edges").scalar().alias("n_edges"),
-                     nev.select("n_edge_vertices").scalar().cast("bigint").alias("n_edge_vertices"))
+    edges, in one row.  Edge ends are exploded once: the edge count is half
+    the number of ends, so both edge figures come from one aggregation."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    edge_stats = ends.agg((F.count(F.lit(1)) / 2).cast("bigint").alias("n_edges"),
+                          F.count_distinct("id").cast("bigint").alias("n_edge_vertices"))
+    n_vertices = vertices.agg(F.count_distinct("id").cast("bigint").alias("n_vertices"))
+    return n_vertices.select("n_vertices", edge_stats.select("n_edges").scalar().alias("n_edges"),
+                             edge_stats.select("n_edge_vertices").scalar().alias("n_edge_vertices"))
 
 
 def collapse_edges(edges: DataFrame) -> DataFrame:

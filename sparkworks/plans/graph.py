@@ -26,9 +26,11 @@ def trip_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station ids together with every terminal that trips use."""
-    return model.vertex_ids(_stations(spark, base_dir), "station_id", _trips(spark, base_dir),
-                            "start_terminal", "end_terminal")
+    """Station ids together with every terminal that trips use.  Built from
+    the distinct routes, so a job that also reads the routes shares their
+    aggregation of the trips."""
+    return model.vertex_ids(_stations(spark, base_dir), "station_id", station_routes(spark, base_dir),
+                            "src", "dst")
 
 
 def station_routes(spark: SparkSession, base_dir: str, loops: bool = True) -> DataFrame:
