@@ -2,8 +2,9 @@
 of landmarks, and all shortest paths between two vertices.
 
 Each round joins the current frontier to the edges, removes vertices
-already reached (an anti-join) and checkpoints the new frontier, so one
-round costs one shuffle of the frontier and the plan never grows."""
+already reached (an anti-join) and checkpoints the new frontier, so the
+plan of a round stays small and a lost executor never replays earlier
+rounds."""
 
 from __future__ import annotations
 
@@ -14,8 +15,16 @@ from pyspark.sql import types as T
 from sparkworks.session import materialize
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def multi_source_levels(edges: DataFrame, sources: DataFrame, reverse: bool = False,
-                        max_rounds: int | None = None, level_col: str = "level") -> DataFrame:
+                        max_rounds: int | None = None, level_col: str = "level",
+                        compact_every: int = 16) -> DataFrame:
     """Least hop counts from each source, following edge direction (or
     against it with ``reverse``).
 
@@ -23,24 +32,31 @@ def multi_source_levels(edges: DataFrame, sources: DataFrame, reverse: bool = Fa
     carries, usually the source's own id).  Result: ``id, source, level`` for
     every vertex reachable from a source, the source itself at level 0.
     Stops when no new vertex is found; with ``max_rounds`` it stops there
-    (vertices further away are omitted)."""
+    (vertices further away are omitted).
+
+    Each level is checkpointed once; the set already reached is the union of
+    the levels, compacted into one checkpoint every ``compact_every`` levels,
+    so no round rewrites everything reached before it."""
     a, b = ("dst", "src") if reverse else ("src", "dst")
     hop = materialize(edges.select(F.col(a).alias("_from"), F.col(b).alias("_to"))
                       .where(F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct())
     frontier = materialize(sources.select("id", "source").distinct().withColumn(level_col, F.lit(0)))
-    visited = frontier
+    parts = [frontier]
     level = 0
     while max_rounds is None or level < max_rounds:
         level += 1
+        seen = _union_all(parts).select("id", "source")
         step = (frontier.join(hop, frontier["id"] == hop["_from"])
                 .select(F.col("_to").alias("id"), "source").distinct()
-                .join(visited.select("id", "source"), ["id", "source"], "left_anti")
+                .join(seen, ["id", "source"], "left_anti")
                 .withColumn(level_col, F.lit(level)))
         frontier = materialize(step)
         if frontier.isEmpty():
             break
-        visited = materialize(visited.unionByName(frontier))
-    return visited.withColumn(level_col, F.col(level_col).cast("int"))
+        parts.append(frontier)
+        if len(parts) > compact_every:
+            parts = [materialize(_union_all(parts))]
+    return _union_all(parts).withColumn(level_col, F.col(level_col).cast("int"))
 
 
 def bfs_levels(edges: DataFrame, start, max_rounds: int | None = None) -> DataFrame:

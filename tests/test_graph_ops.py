@@ -154,3 +154,10 @@ def test_degrees_motifs_and_size(spark):
     assert rec == {(1, 2): (2, 1, 2), (2, 1): (1, 2, 2), (3, 3): (2, 2, 4)}
     ratio = {r.id: r.ratio for r in model.degree_ratio(edges).collect()}
     assert ratio == {1: 1.0, 2: 2.0, 3: 1.0}
+
+
+def test_long_chain_compacts_levels(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    got = {r.id: r.level for r in traversal.multi_source_levels(
+        edges, spark.createDataFrame([(0, 0)], "id long, source long"), compact_every=5).collect()}
+    assert got == {i: i for i in range(41)}
