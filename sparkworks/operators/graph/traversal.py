@@ -96,11 +96,10 @@ def shortest_paths(edges: DataFrame, from_id, to_id, max_len: int = 10, loops: b
     if from_id == to_id:
         return spark.createDataFrame([([int(from_id)], 0)], schema)
     levels = [materialize(spark.range(1).select(F.lit(int(from_id)).cast("bigint").alias("id")))]
-    seen = levels[0]
     found = False
     for _ in range(max_len):
         nxt = (levels[-1].join(hop, levels[-1]["id"] == hop["src"]).select(F.col("dst").alias("id")).distinct()
-               .join(seen, "id", "left_anti"))
+               .join(_union_all(levels), "id", "left_anti"))
         nxt = materialize(nxt)
         if nxt.isEmpty():
             break
@@ -108,7 +107,6 @@ def shortest_paths(edges: DataFrame, from_id, to_id, max_len: int = 10, loops: b
         if not nxt.where(F.col("id") == F.lit(int(to_id))).isEmpty():
             found = True
             break
-        seen = materialize(seen.unionByName(nxt))
     if not found:
         return spark.createDataFrame([], schema)
     d = len(levels) - 1
