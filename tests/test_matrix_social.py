@@ -57,3 +57,29 @@ def test_adjacency_lines_round_trip(spark):
         spark.createDataFrame([(" -> 4 5",), ("",)], "value string"))
     back = sorted((r.person_id, r.friend_ids) for r in social.parse_adjacency_lines(lines).collect())
     assert back == sorted(lists)
+
+
+def test_product_with_identity_is_the_matrix(spark):
+    rng = np.random.default_rng(9)
+    cells = {(int(i), int(j)): float(v) for i, j, v in zip(rng.integers(0, 30, 80), rng.integers(0, 20, 80),
+                                                            rng.integers(-5, 6, 80)) if v != 0}
+    a = spark.createDataFrame([(i, j, v) for (i, j), v in cells.items()], "i long, j long, v double")
+    ident = spark.createDataFrame([(j, j, 1.0) for j in range(20)], "i long, j long, v double")
+    got = {(r.i, r.k): r.v for r in matrix.sparse_matmul(a, ident).collect()}
+    assert got == cells
+
+
+def test_mutual_friend_sets_count_each_triangle_three_times(spark):
+    from sparkworks.operators.graph import community
+    rng = np.random.default_rng(12)
+    und = {(min(a, b), max(a, b)) for a, b in rng.integers(0, 25, size=(120, 2)) if a != b}
+    lists = {}
+    for a, b in und:
+        lists.setdefault(int(a), []).append(int(b))
+        lists.setdefault(int(b), []).append(int(a))
+    adj = spark.createDataFrame(list(lists.items()), "person_id long, friend_ids array<long>")
+    total = sum(len(r.common) for r in social.mutual_friends(adj).collect())
+    v = spark.createDataFrame([(x,) for x in lists], "id long")
+    e = spark.createDataFrame([(int(a), int(b)) for a, b in und], "src long, dst long")
+    triangles = sum(r.n for r in community.triangle_count(v, e).collect()) // 3
+    assert total == 3 * triangles and triangles > 0
