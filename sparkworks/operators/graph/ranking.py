@@ -2,9 +2,9 @@
 and the transition weights both use.
 
 Edges carry weight ``1 / out(src)`` and are hash-partitioned by ``src``
-and cached once; each round's ranks are hash-partitioned by ``id`` with the
-same partition count, so the join reuses the edge layout and only the
-per-destination partial sums are shuffled."""
+and cached once.  Each round joins the rank table to them (broadcast while
+it is under the planner's size threshold, otherwise against the cached edge
+layout) and shuffles only per-destination partial sums."""
 
 from __future__ import annotations
 
@@ -53,8 +53,7 @@ def pagerank(vertices: DataFrame, routes: DataFrame, reset: float = 0.15, tol: f
     try:
         for _ in range(max_iter):
             new = (ids.join(_spread(ranks, weighted), "id", "left")
-                   .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r"))
-                   .repartition(n, "id"))
+                   .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r")))
             # The change is measured in the same job that computes the round.
             new = new.join(ranks.withColumnRenamed("r", "_old"), "id") \
                 .select("id", "r", F.abs(F.col("r") - F.col("_old")).alias("_delta"))
@@ -90,8 +89,7 @@ def personalized_pagerank(vertices: DataFrame, routes: DataFrame, source, reset:
         for i in range(1, rounds + 1):
             ranks = (ids.join(_spread(ranks, weighted), "id", "left")
                      .select("id", (F.when(is_source, reset).otherwise(0.0)
-                                    + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r"))
-                     .repartition(n, "id"))
+                                    + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r")))
             # No action is needed between rounds; every few rounds the state
             # is checkpointed, which runs them and bounds the lineage.
             if i % checkpoint_every == 0 or i == rounds:
