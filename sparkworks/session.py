@@ -8,6 +8,7 @@ folder (a laptop or a test run) is a private temporary folder created.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -59,6 +60,18 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{root}/sparkworks/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, for local paths and any file system
+    that Arrow can open by URI."""
+    if "://" not in path:
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+    if path.startswith("file://"):
+        return os.path.exists(path[len("file://"):])
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
 def fresh_name(label: str) -> str:
     """A catalog-safe unique table name."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

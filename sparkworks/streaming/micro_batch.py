@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from sparkworks.functions.text import contains_any, json_string_field
 from sparkworks.functions.tokens import tokens
+from sparkworks.session import path_exists
 from sparkworks.sources import files
 
 EPOCH = datetime.datetime(1970, 1, 1)
@@ -102,13 +103,22 @@ def _trigger(interval: str | None) -> dict:
 def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str,
                   checkpoint: str, interval: str | None = None, name: str | None = None) -> None:
     """Apply ``transform`` to every micro-batch and write its result to
-    ``<output>/batch_id=<id>`` (overwriting, so replays are idempotent).
+    ``<output>/batch_id=<id>``.
+
+    A batch replayed after a restart is skipped when its output was already
+    committed (``_SUCCESS`` present); output that this stream left
+    uncommitted for that batch is replaced.  Either way each batch appears
+    once.
 
     With ``interval=None`` the stream processes what is available and
     stops; otherwise it runs on a fixed processing-time trigger until all
     available input is done, then stops."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        target = f"{output}/batch_id={batch_id}"
+        if path_exists(f"{target}/_SUCCESS"):
+            return
+        mode = "overwrite" if path_exists(target) else "errorifexists"
+        transform(batch).write.mode(mode).parquet(target)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**_trigger(interval))
     if name:
