@@ -21,7 +21,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", checkpoint)
                .config("spark.sql.warehouse.dir", os.path.join(checkpoint, "warehouse"))
-               .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={checkpoint}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
