@@ -78,16 +78,18 @@ def fresh_name(label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame over the
-    written data, cutting its lineage.  Used inside iterative jobs so that
-    plans stay small and a lost executor does not replay earlier rounds."""
-    checkpoint_root(df.sparkSession)
-    # Cache first so that the checkpoint write does not recompute the plan.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write ``df`` as a Parquet table below the checkpoint folder and return
+    a DataFrame over the written data, cutting its lineage.  Used inside
+    iterative jobs so that plans stay small and a lost executor does not
+    replay earlier rounds.
+
+    A written table is used rather than ``Dataset.checkpoint``: the write
+    runs as one adaptive query, so small results are coalesced into few
+    files instead of one per shuffle partition."""
+    spark = df.sparkSession
+    path = fresh_path(spark, "state")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class RoundKeeper:
