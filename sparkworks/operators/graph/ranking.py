@@ -25,8 +25,15 @@ def transition_weights(routes: DataFrame) -> DataFrame:
     return routes.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("weight"))
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Edges per partition of the cached edge layout.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def _partitions(routes: DataFrame) -> int:
+    """Partitions for the cached edges and vertex ids: about a million edges
+    each, at most the session's shuffle partition count."""
+    cap = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-routes.count() // EDGES_PER_PARTITION)))
 
 
 def _weighted(routes: DataFrame, n: int) -> DataFrame:
