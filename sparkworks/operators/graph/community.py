@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5,
     takes its most voted label, ties to the smallest, and keeps its label
     when it gets no vote.  Votes are counted per (vertex, label) with a
     partial aggregation, so a hub's votes are reduced before the shuffle."""
+    # Every round reads the edges twice; they are derived once and kept.
+    routes = routes.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     keeper = RoundKeeper(checkpoint_every)
     labels = keeper.keep(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
@@ -30,6 +33,7 @@ def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5,
         labels = keeper.keep(labels.join(best, "id", "left").select("id", F.coalesce("new", "label").alias("label")))
     out = materialize(labels)
     keeper.release()
+    routes.unpersist()
     return out
 
 
