@@ -31,7 +31,7 @@ from sparkworks.sources.tables import read_table
 #: How the vocabulary's training text was split: contractions, letters, digits, marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space long enough to exhaust the splitter's stack.
-LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{10000,}")
+LONG_SPACE = re.compile("[\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]{10000,}")
 
 
 class Tokenizer:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -216,10 +216,36 @@ def unpack(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return out
 
 
+def row_key(doc_id: Column) -> Column:
+    """A key made from the content of id and text.  Rows that repeat both
+    share it; equal keys stand for equal rows, so results can be joined back
+    even after a lost task has been run again."""
+    return F.xxhash64(doc_id.cast("string"), F.isnull(doc_id), F.col("text"), F.isnull("text"))
+
+
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
-    """Only the named columns, with a ``row_key`` made from the content of
-    id and text.  Rows that repeat both share the key; equal keys always
-    stand for equal rows, so that results can be joined back after a lost
-    task has been run again."""
-    raw = F.struct(F.col("doc_id").cast("string"), F.col("text"))
-    return docs.select(F.xxhash64(raw).alias("row_key"), *columns)
+    """The named columns beside each row's ``row_key``."""
+    return docs.select(row_key(F.col("doc_id")).alias("row_key"), *columns)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``key`` so that none splits a group.
+
+    Each has at least ``limit`` bytes, or what is left, and so is bounded by
+    the largest group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while batch.num_rows:
+            keys = batch.column(key).to_numpy()
+            if held and sum(b.nbytes for b in held) >= limit and held[-1].column(key)[-1].as_py() != keys[0]:
+                yield pa.concat_batches(held)
+                held = []
+            # Cut where a group ends after the limit, else keep all of the batch.
+            ends = np.flatnonzero(np.diff(keys)) + 1
+            rows = max(1, int(len(keys) * limit / max(batch.nbytes, 1)))
+            ends = ends[ends >= rows] if not held or sum(b.nbytes for b in held) < limit else ends
+            cut = int(ends[0]) if len(ends) else len(keys)
+            held.append(batch.slice(0, cut))
+            batch = batch.slice(cut)
+    if held:
+        yield pa.concat_batches(held)
