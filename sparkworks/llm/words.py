@@ -149,9 +149,15 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
         for i in range(1, size):
             out += words[i:len(words) - size + 1 + i] * powers[i]
         return mix(out)
+    start = np.arange(len(words) - size + 1)
+    return run_hashes(words, start, start + size)
+
+
+def run_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the word hashes in each run."""
     total = np.zeros(len(words) + 1, _U)
     np.cumsum(words * _GRAM_UP.upto(len(words)), out=total[1:])
-    return mix((total[size:] - total[:-size]) * _GRAM_DOWN.upto(len(words) - size + 1))
+    return mix((total[end] - total[start]) * _GRAM_DOWN.upto(len(words) + 1)[start] + (end - start).astype(_U))
 
 
 def whole_grams(first: np.ndarray, size: int) -> np.ndarray:
