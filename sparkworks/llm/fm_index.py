@@ -77,18 +77,20 @@ class WordIndex:
                 return order
             step *= 2
 
-    def match_lengths(self, ids: np.ndarray, end: np.ndarray, longest: int, least: np.ndarray) -> np.ndarray:
+    def match_lengths(self, ids: np.ndarray, end: np.ndarray, longest: np.ndarray, least: np.ndarray) -> np.ndarray:
         """Length of the longest run of ``ids`` that ends before each ``end``
-        and has a weight of ``least`` in the index, up to ``longest``: one
-        backward search for each place, all side by side."""
+        and has a weight of ``least`` in the index, up to its ``longest``:
+        one backward search for each place, all side by side."""
         length = np.zeros(len(end), np.int64)
-        open_, low, high = np.arange(len(end)), np.zeros(len(end), np.int64), np.full(len(end), len(self.weight) - 1)
-        for back in range(1, longest + 1):
+        open_ = np.flatnonzero(longest > 0)
+        low, high = np.zeros(len(open_), np.int64), np.full(len(open_), len(self.weight) - 1)
+        for back in range(1, int(longest.max(initial=0)) + 1):
             symbol = ids[end[open_] - back]
             low, high = (self.smaller[symbol] + self.tree.rank(symbol, x) for x in (low, high))
             found = self.weight[high] - self.weight[low] >= least[open_]
+            length[open_[found]] = back
+            found &= longest[open_] > back
             open_, low, high = open_[found], low[found], high[found]
-            length[open_] = back
             if not len(open_):
                 break
         return length

@@ -95,8 +95,14 @@ def search_shards(pieces: DataFrame, window: int) -> DataFrame:
             # A stretch that is in this index finds itself, and needs another place; elsewhere one place is enough.
             stretch = rows.column("stretch").to_numpy()
             own = np.isin(stretch, stretch[own])
+            least, end = np.where(own, 2, 1), words.first[1:]
+            # Most stretches match from end to start in one go; the windows that this leaves are searched one by one.
+            matched = end - index.match_lengths(ids, end, sizes, least)
             at, text = W.whole_grams(words.first, window), np.repeat(np.arange(len(sizes)), sizes - window + 1)
-            repeated = at[index.match_lengths(ids, at + window, window, np.where(own, 2, 1)[text]) == window]
+            repeated = at >= matched[text]
+            left = np.flatnonzero(~repeated)
+            repeated[left] = index.match_lengths(ids, at[left] + window, np.full(len(left), window), least[text[left]]) == window
+            repeated = at[repeated]
             # Stretches touch each other, and each has a window: a run ends where its stretch does.
             covered = W.covered(repeated, window, len(ids))
             change = np.diff(np.concatenate([[0], covered, [0]]).astype(np.int8))

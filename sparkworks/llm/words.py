@@ -186,7 +186,7 @@ def per_text(flags: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.diff(total[borders])
 
 
-def map_texts(docs: DataFrame, start: Callable[[], Callable], added: str, keep: Sequence[str], uses: Sequence[str] = ()) -> DataFrame:
+def map_texts(docs: DataFrame, start: Callable[[], Callable], added: str, keep: Sequence[str], uses: Sequence[str] = (), limit: int = SLICE_BYTES) -> DataFrame:
     """Columns computed from the texts, slice by slice, beside kept columns.
 
     ``start`` is called once in each task and returns a function of (rows,
@@ -201,7 +201,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable], added: str, keep:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, limit=limit):
                 made = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(compute(rows, data, offsets), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column(c) for c in keep] + made, names=schema.fieldNames())
 

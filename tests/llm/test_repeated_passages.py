@@ -30,7 +30,7 @@ def test_index_finds_longest_matches():
     index = WordIndex(ids, first, weights, 5)
     text = draw.integers(1, 5, 80)
     for least in (1, 2, 5):
-        got = index.match_lengths(text, np.arange(9, 81), 9, np.full(72, least))
+        got = index.match_lengths(text, np.arange(9, 81), np.full(72, 9), np.full(72, least))
         for end, length in zip(range(9, 81), got.tolist(), strict=True):
             weight = lambda n: sum(w * sum(np.array_equal(s[i:i + n], text[end - n:end]) for i in range(len(s) - n + 1)) for s, w in zip(sequences, weights, strict=True))
             assert length == 9 or weight(length + 1) < least
