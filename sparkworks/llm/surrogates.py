@@ -13,6 +13,7 @@ table of entities to keep or to leak.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -163,6 +164,12 @@ def _replaced(docs: DataFrame, key: bytes, keep: tuple[str, ...]) -> DataFrame:
     return W.map_texts(docs, start, "text string, n_replaced long", keep)
 
 
-def private_documents(spark: SparkSession, base_dir: str, key: bytes = b"change this key for each corpus") -> DataFrame:
+def corpus_key() -> bytes:
+    """The secret in the environment variable SURROGATE_KEY; without one, a
+    public key that is fit for trials only."""
+    return os.environ.get("SURROGATE_KEY", "for trials only").encode()[:64]
+
+
+def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's text with stand-ins for personal data, and their number."""
-    return _replaced(read_table(spark, base_dir, "documents"), key, ("doc_id",))
+    return _replaced(read_table(spark, base_dir, "documents"), corpus_key(), ("doc_id",))
