@@ -15,7 +15,7 @@ def whole_number(text: str | Column) -> Column:
     surrounding spaces; null otherwise (empty, words, ZIP+4, decimals, or
     out of range)."""
     t = _col(text)
-    return F.when(t.rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(t).try_cast("bigint"))
+    return F.when(t.rlike(r"^ *[+-]?[0-9]+ *\z"), F.trim(t).try_cast("bigint"))
 
 
 def money(text: str | Column) -> Column:
@@ -24,3 +24,9 @@ def money(text: str | Column) -> Column:
     cleaned = F.regexp_replace(F.regexp_replace(_col(text), r"^\$", ""), ",", "")
     return F.when(cleaned.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
                   cleaned.try_cast("double"))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another as a decimal, the same in
+    every session time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")

@@ -30,8 +30,15 @@ def replace_pattern(text: str | Column, pattern: str, replacement: str) -> Colum
 
 def parsed_json(raw: str | Column) -> Column:
     """The record parsed as a variant; null when it is not one complete,
-    well-formed JSON document."""
-    return F.try_parse_json(_col(raw))
+    well-formed JSON document.  An object that repeats a key is ambiguous and
+    counts as malformed.
+
+    The parser stops after the first document, so the record also has to be
+    valid as the only element of a list and as the value of a field: text
+    after the document breaks one or the other."""
+    c = _col(raw)
+    alone = [F.try_parse_json(F.concat(F.lit(a), c, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
+    return F.when(alone[0] & alone[1], F.try_parse_json(c))
 
 
 def json_string_field(raw: str | Column, field: str, parsed: Column | None = None) -> Column:

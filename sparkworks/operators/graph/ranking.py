@@ -30,10 +30,8 @@ EDGES_PER_PARTITION = 1_000_000
 
 
 def _partitions(routes: DataFrame) -> int:
-    """Partitions for the cached edges and vertex ids: about a million edges
-    each, at most the session's shuffle partition count."""
-    cap = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-routes.count() // EDGES_PER_PARTITION)))
+    """Partitions for the cached edges and vertex ids: about a million edges each."""
+    return max(1, -(-routes.count() // EDGES_PER_PARTITION))
 
 
 def _weighted(routes: DataFrame, n: int) -> DataFrame:

@@ -104,13 +104,14 @@ def logistic_regression(df: DataFrame, max_iter: int = 10, reg: float = 0.3, ela
 
 def regression_summary(model, data: DataFrame, label: str = "label") -> DataFrame:
     """RMSE, R² and row count recomputed from the model's predictions in one
-    aggregation, beside the fit's objective history."""
+    aggregation, beside the fit's objective history.  R² is null where the
+    label is constant."""
     pred = model.transform(data)
     resid = F.col(label) - F.col("prediction")
     stats = pred.agg(F.count(F.lit(1)).alias("n"), F.sum(resid * resid).alias("sse"),
                      F.var_pop(F.col(label)).alias("var"))
     history = [float(x) for x in model.summary.objectiveHistory]
     return stats.select(F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                        (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"),
+                        (F.lit(1.0) - F.try_divide("sse", F.col("var") * F.col("n"))).alias("r2"),
                         F.col("n").cast("bigint").alias("n"),
                         F.array(*[F.lit(x) for x in history]).cast("array<double>").alias("objective_history"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.numbers import whole_number
+from sparkworks.functions.numbers import seconds_between, whole_number
 from sparkworks.operators import relational as rel
 from sparkworks.operators.ordering import with_position
 from sparkworks.session import fresh_name, fresh_path
@@ -123,7 +123,7 @@ WHERE zip_num > 30000 AND zip_num < 60000
 def trip_derived_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minutes, recorded span in whole seconds (truncated toward zero) and
     their ratio, null for a zero span, for every trips row."""
-    span = F.timestamp_diff("SECOND", F.col("start_date"), F.col("end_date"))
+    span = seconds_between("start_date", "end_date").cast("bigint")
     return (_trips(spark, base_dir).select("trip_id", "duration", span.alias("span_s"))
             .select("trip_id", (F.col("duration") / F.lit(60.0)).alias("minutes"), "span_s",
                     F.when(F.col("span_s") != 0, F.col("duration").cast("double") / F.col("span_s")).alias("ratio")))

@@ -39,8 +39,8 @@ def build_session(master: str | None = None, app_name: str = "sparkworks",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder of this session, setting a private one only if
-    the session names none."""
+    """The checkpoint folder of this session.  Where it names none, a local
+    session gets a private one and a cluster is refused."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sparkworks-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -61,15 +63,10 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, for local paths and any file system
-    that Arrow can open by URI."""
-    if "://" not in path:
-        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
-    if path.startswith("file://"):
-        return os.path.exists(path[len("file://"):])
-    from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    sc = SparkSession.active().sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).exists(place)
 
 
 def fresh_name(label: str) -> str:

@@ -3,19 +3,19 @@ transforms applied to them."""
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.functions.text import contains_any, json_string_field
+from sparkworks.functions.numbers import seconds_between
+from sparkworks.functions.text import contains_any, json_string_field, parsed_json
 from sparkworks.functions.tokens import tokens
 from sparkworks.session import path_exists
 from sparkworks.sources import files
 
-EPOCH = datetime.datetime(1970, 1, 1)
+EPOCH = "1970-01-01 00:00:00"
 DEFAULT_KEYWORDS = ("spark", "hadoop", "bigdata")
 POST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampNTZType()),
                             T.StructField("raw", T.StringType())])
@@ -23,12 +23,18 @@ POST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("r
 
 # ------------------------------------------------------------------ sources
 
+# Spark passes over files much older than the newest one it has seen; late
+# files count here, so the limit is a century.
+ANY_AGE = "36500d"
+
+
 def folder_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of ``file_name, value``: every line of every file dropped into
     ``folder`` (sub-folders included), ``files_per_batch`` files per
     micro-batch in order of arrival.  Files present at start are read too.
-    Only LF ends a line."""
+    Only LF ends a line.  A file is read however old it is when it arrives."""
     stream = (spark.readStream.format("text")
+              .option("maxFileAge", ANY_AGE)
               .option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true")
               .option("lineSep", "\n")
@@ -44,8 +50,9 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def folder_posts(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of post records ``seq, received_at, raw`` from Parquet files
-    dropped into ``folder``."""
+    dropped into ``folder``, however old they are."""
     return (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_AGE)
             .parquet(folder))
 
 
@@ -70,17 +77,16 @@ def batch_top_words(batch: DataFrame, k: int = 10, mode: str = "space") -> DataF
 
 def time_bucket_start(ts: str | Column, seconds: int) -> Column:
     """Start of the ``seconds``-wide bucket, counted from the epoch, holding
-    a ``timestamp_ntz`` value."""
+    a ``timestamp_ntz`` value, whatever the session's time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, t)
-    bucket = F.floor(micros / F.lit(seconds * 1_000_000)) * F.lit(seconds)
-    return F.timestamp_add("SECOND", bucket, epoch)
+    bucket = F.floor(seconds_between(epoch, t) / F.lit(seconds)) * F.lit(seconds)
+    return epoch + F.make_dt_interval(secs=bucket)
 
 
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """Posts that are one JSON object with a string text, with that text."""
-    parsed = posts.withColumn("_v", F.try_parse_json("raw"))
+    parsed = posts.withColumn("_v", parsed_json("raw"))
     return (parsed.withColumn("text", json_string_field("raw", "text", F.col("_v"))).drop("_v")
             .where(F.col("text").isNotNull()))
 

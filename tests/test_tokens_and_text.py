@@ -65,17 +65,18 @@ def test_first_sentence_and_replace(spark):
 def test_json_string_field(spark):
     # Post records made up for the test, including broken ones.
     raws = ['{"text": "a\\u00e9"}', '{"text": 5}', '{"text": null}', '{"u": 1}', '{"text": "cut', '', '[1]',
-            '{"text": "x\\ny"}', '{"text": {"a": 1}}']
+            '{"text": "x\\ny"}', '{"text": {"a": 1}}', '{"text":"a"}{"text":"b"}', '{"text":"a"} junk', '{"text":"a"}]', '{"text":"a"}}',
+            '{"text":"a"},{"text":"b"}', '{"text":"a","text":"b"}', ' {"text":"a"} ']
     df = spark.createDataFrame([(r,) for r in raws], "raw string")
     got = [r[0] for r in df.select(text.json_string_field("raw", "text")).collect()]
-    assert got == ["aé", None, None, None, None, None, None, "x\ny", None]
+    assert got == ["aé", None, None, None, None, None, None, "x\ny", None] + 6 * [None] + ["a"]
 
 
 def test_numbers_never_fail(spark):
     df = spark.createDataFrame([(s,) for s in ["12345", " 42 ", "+7", "-3", "1234-5678", "nil", "", None, "1.5",
-                                               "99999999999999999999"]], "z string")
+                                               "99999999999999999999", "40000\n"]], "z string")
     assert [r[0] for r in df.select(numbers.whole_number("z")).collect()] == [
-        12345, 42, 7, -3, None, None, None, None, None, None]
+        12345, 42, 7, -3, None, None, None, None, None, None, None]
     m = spark.createDataFrame([(s,) for s in ["$1,234", "1234.00", "", None, "$", "abc", "$12.5"]], "a string")
     assert [r[0] for r in m.select(numbers.money("a")).collect()] == [1234.0, 1234.0, None, None, None, None, 12.5]
 
