@@ -46,8 +46,8 @@ FEATURES = 1 << 15
 GRAM = 3
 #: Ordinary paragraphs that the classifier learns from; half as many more set its threshold.
 SAMPLE = 4000
-#: Share of ordinary paragraphs that may pass the threshold.
-FALSE_ALARMS = 0.001
+#: Share of ordinary paragraphs that may pass the threshold; the templates then rule them out.
+FALSE_ALARMS = 0.01
 #: Share of a template's words, in order and side by side, that a notice has to repeat.
 OVERLAP = 0.8
 
@@ -102,13 +102,15 @@ def train(docs: DataFrame) -> Classifier:
     """Fit on notices and on paragraphs of a sample of ``docs``.
 
     The sample holds the texts with the smallest hashes, so it is the same in
-    every run.  Paragraphs that speak of licences stay out of it."""
+    every run.  Paragraphs that speak of licences or repeat a template stay
+    out of it."""
     spark = docs.sparkSession
     hashed = docs.where("text is not null").select(F.xxhash64("text").alias("hash"), "text")
     smallest = spark.createDataFrame(hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE // 4).collect(), "hash long")
     sample = hashed.join(F.broadcast(smallest), "hash").groupBy("hash").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
     texts = [r.text for r in sample.orderBy("hash").collect()]
-    lines = [x for t in texts for x in t.split("\n") if x.strip() and not any(w in x.lower() for w in ("licen", "copyright", "cc by", "gpl"))]
+    templates = Templates()
+    lines = [x for t in texts for x in t.split("\n") if x.strip() and "licen" not in x.lower() and not templates.match(x)]
     plain = [lines[i] for i in np.random.default_rng(0).permutation(len(lines))[:SAMPLE * 3 // 2]] or ["no text"]
     kept, held = plain[:max(1, len(plain) * 2 // 3)], plain[len(plain) * 2 // 3:]
     notices = [(k, f"{lead} {t}{tail}") for k, f in enumerate(FAMILIES) for t in TEMPLATES.get(f, ()) for lead in LEADS for tail in ("", ". " + " ".join(kept[len(t) % len(kept)].split()[:12]))]
@@ -128,6 +130,11 @@ class Templates:
     def __init__(self):
         self.pairs = {f: [self._pairs(t.encode()) for t in TEMPLATES[f]] for f in TEMPLATES}
 
+    def match(self, text: str) -> bool:
+        """Whether a text repeats half of any template."""
+        pairs = self._pairs(text.encode())
+        return any(self.overlap(f, pairs) >= 0.5 for f in self.pairs)
+
     @staticmethod
     def _pairs(raw: bytes) -> set[int]:
         hashes = W.find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), W.ALNUM, fold=True).hashes()
