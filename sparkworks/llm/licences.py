@@ -42,7 +42,7 @@ LEADS = ("", "Licensed under the", "Licensed under", "Released under the", "This
          "This file is available under", "This program is free software: you can redistribute it and/or modify")
 FAMILIES = ("", *TEMPLATES)  # the first is no known licence
 
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 GRAM = 3
 #: Ordinary paragraphs that the classifier learns from; half as many more set its threshold.
 SAMPLE = 4000
@@ -115,7 +115,7 @@ def train(docs: DataFrame) -> Classifier:
     kept, held = plain[:max(1, len(plain) * 2 // 3)], plain[len(plain) * 2 // 3:]
     notices = [(k, f"{lead} {t}{tail}") for k, f in enumerate(FAMILIES) for t in TEMPLATES.get(f, ()) for lead in LEADS for tail in ("", ". " + " ".join(kept[len(t) % len(kept)].split()[:12]))]
     rows = [*zip([float(k) for k, _ in notices], _features([t for _, t in notices]), strict=True), *((0.0, v) for v in _features(kept))]
-    model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]))
+    model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(2))
     fitted = Classifier(model.coefficientMatrix.toArray().T.astype(np.float32), model.interceptVector.toArray(), 0.0)
     words = [v.indices for v in _features(held)]
     if words:
