@@ -152,8 +152,22 @@ def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[n
     return shares[-1].sum(0) if shares else np.zeros(STATES), moves, emitted
 
 
+def word_ids(docs: DataFrame, words: Broadcast[Vocabulary]) -> DataFrame:
+    """ids and first (where texts begin) of all texts, one row for each slice of them."""
+    def encode(batches):
+        for batch in batches:
+            for _, data, offsets in W.text_slices(batch):
+                hashes, first = tokens(data, offsets)
+                columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, pa.int32())) for c in (words.value.encode(hashes), first)]
+                yield pa.RecordBatch.from_arrays(columns, names=["ids", "first"])
+
+    return docs.select("text").mapInArrow(encode, "ids array<int>, first array<int>")
+
+
 def train(docs: DataFrame, words: Broadcast[Vocabulary]) -> Model:
-    """Baum-Welch over all ``docs``.  Row k of the summed counts belongs to word k; starts and moves come after the words."""
+    """Baum-Welch over all ``docs``, which are read as ids written once.  Row k
+    of the summed counts belongs to word k; starts and moves come after the words."""
+    slices = materialize(word_ids(docs, words))
     size = len(words.value.counts)
     model = Model.first(words.value.counts, words.value.rare_total)
     columns = [f"s{i}" for i in range(STATES)]
@@ -163,16 +177,15 @@ def train(docs: DataFrame, words: Broadcast[Vocabulary]) -> Model:
         def expect(batches, shared=shared):
             total = np.zeros((size + STATES + 1, STATES))
             for batch in batches:
-                for _, data, offsets in W.text_slices(batch):
-                    hashes, first = tokens(data, offsets)
-                    start, move, emit = expected_counts(shared.value, words.value.encode(hashes), first)
+                for ids, first in zip(*batch.columns, strict=True):
+                    start, move, emit = expected_counts(shared.value, ids.values.to_numpy(), first.values.to_numpy())
                     total[:size] += emit
                     total[size:-1] += move
                     total[-1] += start
             used = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T.copy())], names=["k", *columns])
 
-        sums = (docs.select("text").mapInArrow(expect, f"k long, {', '.join(f'{c} double' for c in columns)}")
+        sums = (slices.mapInArrow(expect, f"k long, {', '.join(f'{c} double' for c in columns)}")
                 .groupBy("k").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
         total = np.zeros((size + STATES + 1, STATES))
         total[sums["k"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], 1)
