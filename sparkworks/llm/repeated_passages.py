@@ -95,11 +95,16 @@ def search_shards(pieces: DataFrame, window: int) -> DataFrame:
             # A stretch that is in this index finds itself, and needs another place; elsewhere one place is enough.
             stretch = rows.column("stretch").to_numpy()
             own = np.isin(stretch, stretch[own])
-            least, end = np.where(own, 2, 1), words.first[1:]
-            # Most stretches match from end to start in one go; the windows that this leaves are searched one by one.
-            matched = end - index.match_lengths(ids, end, sizes, least)
+            least = np.where(own, 2, 1)
             at, text = W.whole_grams(words.first, window), np.repeat(np.arange(len(sizes)), sizes - window + 1)
-            repeated = at >= matched[text]
+            # Most windows match together, up to ``window`` of them in one search back
+            # from the end of their last; those that this leaves are searched one by one.
+            searches = -(-(sizes - window + 1) // window)
+            begin = np.cumsum(searches) - searches
+            of = np.repeat(np.arange(len(sizes)), searches)
+            end = words.first[1:][of] - window * W.ranges(np.zeros(len(sizes), np.int64), searches)
+            matched = end - index.match_lengths(ids, end, np.minimum(end - words.first[of], 2 * window - 1), least[of])
+            repeated = at >= matched[begin[text] + (words.first[1:][text] - window - at) // window]
             left = np.flatnonzero(~repeated)
             repeated[left] = index.match_lengths(ids, at[left] + window, np.full(len(left), window), least[text[left]]) == window
             repeated = at[repeated]
