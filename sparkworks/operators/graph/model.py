@@ -68,10 +68,14 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def degree_ratio(edges: DataFrame) -> DataFrame:
-    """In-degree over out-degree for vertices having both (an inner join, so
-    pure sources and sinks drop out)."""
-    return (in_degrees(edges).join(out_degrees(edges), "id")
-            .select("id", (F.col("in_degree") / F.col("out_degree")).cast("double").alias("ratio")))
+    """In-degree over out-degree for vertices having both; pure sources and
+    sinks drop out.  Both ends of an edge are counted in one pass."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(True).alias("leaves")),
+                                          F.struct(F.col("dst").alias("id"), F.lit(False).alias("leaves")))).alias("end"))
+    sides = ends.where("end.id is not null").groupBy("end.id").agg(
+        F.count_if("end.leaves").alias("leaving"), F.count_if(~F.col("end.leaves")).alias("arriving"))
+    return (sides.where("leaving > 0 and arriving > 0")
+            .select("id", (F.col("arriving") / F.col("leaving")).cast("double").alias("ratio")))
 
 
 def reciprocal_edges(edges: DataFrame) -> DataFrame:

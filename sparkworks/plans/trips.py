@@ -214,3 +214,16 @@ SELECT * FROM stations
 UNION ALL SELECT 9000000001, 'Test Dock A', 37.0, -122.0, 10, NULL, '1/1/2024'
 UNION ALL SELECT 9000000002, 'Test Dock B', 37.1, -122.1, 12, 'Oakridge', '1/2/2024'
 """
+
+
+def station_daily_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips per start terminal and the calendar day on which they start;
+    repeated rows of a trip count once."""
+    starts = _trips(spark, base_dir).select("trip_id", "start_terminal", F.col("start_date").cast("date").alias("day"))
+    return starts.distinct().groupBy("start_terminal", "day").agg(F.count(F.lit(1)).alias("n"))
+
+
+STATION_DAILY_TRIPS_SQL = """
+SELECT start_terminal, day, count(*)::BIGINT AS n
+FROM (SELECT DISTINCT trip_id, start_terminal, start_date::DATE AS day FROM trips) GROUP BY start_terminal, day
+"""

@@ -17,6 +17,7 @@ CASES = [
     (trips.stations_sorted, trips.STATIONS_SORTED_SQL),
     (trips.trips_per_landmark, trips.TRIPS_PER_LANDMARK_SQL),
     (trips.append_station_rows, trips.APPEND_STATION_ROWS_SQL),
+    (trips.station_daily_trips, trips.STATION_DAILY_TRIPS_SQL),
     (graph.trip_graph_size, graph.TRIP_GRAPH_SIZE_SQL),
     (graph.collapsed_routes, graph.COLLAPSED_ROUTES_SQL),
     (graph.station_in_degrees, graph.STATION_IN_DEGREES_SQL),
