@@ -100,6 +100,17 @@ def keyword_word_counts(posts: DataFrame, keywords=DEFAULT_KEYWORDS, seconds: in
             .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def hashtag_counts(posts: DataFrame, seconds: int = 3) -> DataFrame:
+    """Hashtags of accepted posts per ``seconds``-wide bucket of arrival time,
+    compared exactly.  List entries without a string text are skipped."""
+    parsed = posts.withColumn("_v", parsed_json("raw")).where(json_string_field("raw", "text", F.col("_v")).isNotNull())
+    entries = F.try_variant_get("_v", "$.entities.hashtags", "array<variant>")
+    return (parsed.select(time_bucket_start("received_at", seconds).alias("batch_start"), F.explode(entries).alias("entry"))
+            .select("batch_start", json_string_field("entry", "text", F.col("entry")).alias("hashtag"))
+            .where(F.col("hashtag").isNotNull())
+            .groupBy("batch_start", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+
+
 # ------------------------------------------------------------------ running
 
 def _trigger(interval: str | None) -> dict:
@@ -193,6 +204,13 @@ def post_keyword_counts(spark: SparkSession, folder: str, output: str, checkpoin
             .select("batch_start", "word", F.col("n").cast("bigint")))
 
 
+def post_hashtag_counts(spark: SparkSession, folder: str, output: str, checkpoint: str, seconds: int = 3) -> DataFrame:
+    """Hashtag counts per ``seconds``-wide arrival bucket; parts of a bucket
+    that came in different micro-batches are summed when read."""
+    run_per_batch(folder_posts(spark, folder), lambda b: hashtag_counts(b, seconds), output, checkpoint)
+    return read_batches(spark, output).groupBy("batch_start", "hashtag").agg(F.sum("n").alias("n"))
+
+
 def archive_posts(spark: SparkSession, folder: str, archive: str, checkpoint: str) -> DataFrame:
     """Append every accepted raw post record, unchanged, to the Parquet
     archive ``archive``.  The file sink's log and the checkpoint make the
