@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.graph.layout import EDGES_PER_PARTITION, lay_out, send
 from sparkworks.session import RoundKeeper, materialize
 
 
 def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5,
-                      checkpoint_every: int = 4) -> DataFrame:
+                      checkpoint_every: int = 4, edges_per_partition: int = EDGES_PER_PARTITION) -> DataFrame:
     """Synchronous label propagation (Raghavan et al., 2007).
 
     Every vertex starts with its own id as label.  Each round every edge
@@ -18,22 +18,20 @@ def label_propagation(vertices: DataFrame, routes: DataFrame, rounds: int = 5,
     takes its most voted label, ties to the smallest, and keeps its label
     when it gets no vote.  Votes are counted per (vertex, label) with a
     partial aggregation, so a hub's votes are reduced before the shuffle."""
-    # Every round reads the edges twice; they are derived once and kept.
-    routes = routes.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    # Votes go both ways, so each edge is laid out from both of its ends.
+    both = routes.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    ids, edges = lay_out(vertices, both.select("e.src", "e.dst"), edges_per_partition)
     keeper = RoundKeeper(checkpoint_every)
-    labels = keeper.keep(vertices.select("id", F.col("id").alias("label")))
+    labels = ids.withColumn("label", F.col("id"))
     for _ in range(rounds):
-        by_src = routes.join(labels.select(F.col("id").alias("src"), F.col("label")), "src") \
-            .select(F.col("dst").alias("id"), "label")
-        by_dst = routes.join(labels.select(F.col("id").alias("dst"), F.col("label")), "dst") \
-            .select(F.col("src").alias("id"), "label")
-        votes = by_src.unionByName(by_dst).groupBy("id", "label").agg(F.count(F.lit(1)).alias("n"))
+        votes = send(labels, edges).groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
         best = votes.groupBy("id").agg(F.min_by("label", F.struct((-F.col("n")).alias("k"), F.col("label"))).alias("new"))
-        # Each round reads the labels three times, so they are kept between rounds.
-        labels = keeper.keep(labels.join(best, "id", "left").select("id", F.coalesce("new", "label").alias("label")))
-    out = materialize(labels)
+        # Each round reads the labels twice, so they are kept between rounds.
+        labels = keeper.keep(labels.join(best, "id", "left").select("id", "parts", F.coalesce("new", "label").alias("label")))
+    out = materialize(labels.select("id", "label"))
     keeper.release()
-    routes.unpersist()
+    edges.unpersist()
+    ids.unpersist()
     return out
 
 

@@ -1,17 +1,17 @@
 """PageRank in its tolerance form, personalised PageRank with fixed rounds,
 and the transition weights both use.
 
-Edges carry weight ``1 / out(src)`` and are hash-partitioned by ``src``
-and cached once.  Each round joins the rank table to them (broadcast while
-it is under the planner's size threshold, otherwise against the cached edge
-layout) and shuffles only per-destination partial sums."""
+The edges are laid out once by their source, with very busy sources split.
+Each round joins the rank table to them (broadcast while it is under the
+planner's size threshold, otherwise shuffled to the cached edges) and shuffles
+only per-destination partial sums."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.graph.layout import EDGES_PER_PARTITION, lay_out, send
 from sparkworks.session import RoundKeeper, materialize
 
 
@@ -25,46 +25,31 @@ def transition_weights(routes: DataFrame) -> DataFrame:
     return routes.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("weight"))
 
 
-# Edges per partition of the cached edge layout.
-EDGES_PER_PARTITION = 1_000_000
-
-
-def _partitions(routes: DataFrame) -> int:
-    """Partitions for the cached edges and vertex ids: about a million edges each."""
-    return max(1, -(-routes.count() // EDGES_PER_PARTITION))
-
-
-def _weighted(routes: DataFrame, n: int) -> DataFrame:
-    return transition_weights(routes).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _spread(ranks: DataFrame, weighted: DataFrame) -> DataFrame:
+def _spread(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     """Rank each vertex receives along edges in one round: ``id, inflow``."""
-    return (weighted.join(ranks, weighted["src"] == ranks["id"])
-            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("weight")).alias("inflow")))
+    return send(ranks, edges).groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") / F.col("degree")).alias("inflow"))
 
 
 def pagerank(vertices: DataFrame, routes: DataFrame, reset: float = 0.15, tol: float = 0.01,
-             max_iter: int = 200, checkpoint_every: int = 4) -> DataFrame:
+             max_iter: int = 200, checkpoint_every: int = 4,
+             edges_per_partition: int = EDGES_PER_PARTITION) -> DataFrame:
     """Iterate ``r(v) = reset + (1 - reset) * sum r(u) / out(u)`` from r = 1
     until the largest change of any vertex is below ``tol``, then scale so
     the ranks sum to the vertex count.  Rank reaching a sink is not
     redistributed.  Returns ``id, pagerank``."""
-    n = _partitions(routes)
-    weighted = _weighted(routes, n)
-    ids = vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    ids, edges = lay_out(vertices, routes, edges_per_partition)
     keeper = RoundKeeper(checkpoint_every)
-    ranks = keeper.keep(ids.withColumn("r", F.lit(1.0)).repartition(n, "id"), force=True)
+    ranks = keeper.keep(ids.withColumn("r", F.lit(1.0)), force=True)
     try:
         for _ in range(max_iter):
-            new = (ids.join(_spread(ranks, weighted), "id", "left")
-                   .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r")))
+            new = (ids.join(_spread(ranks, edges), "id", "left")
+                   .select("id", "parts", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r")))
             # The change is measured in the same job that computes the round.
-            new = new.join(ranks.withColumnRenamed("r", "_old"), "id") \
-                .select("id", "r", F.abs(F.col("r") - F.col("_old")).alias("_delta"))
+            new = new.join(ranks.select("id", F.col("r").alias("_old")), "id") \
+                .select("id", "parts", "r", F.abs(F.col("r") - F.col("_old")).alias("_delta"))
             new = keeper.keep(new, run=False)
             delta = new.agg(F.max("_delta")).first()[0]
-            ranks = new.select("id", "r")
+            ranks = new.select("id", "parts", "r")
             if delta is None or delta < tol:
                 break
         else:
@@ -75,25 +60,24 @@ def pagerank(vertices: DataFrame, routes: DataFrame, reset: float = 0.15, tol: f
         return final.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))
     finally:
         keeper.release()
-        weighted.unpersist()
+        edges.unpersist()
         ids.unpersist()
 
 
 def personalized_pagerank(vertices: DataFrame, routes: DataFrame, source, reset: float = 0.1,
-                          rounds: int = 20, checkpoint_every: int = 5) -> DataFrame:
+                          rounds: int = 20, checkpoint_every: int = 5,
+                          edges_per_partition: int = EDGES_PER_PARTITION) -> DataFrame:
     """Rank starting at, and resetting only to, ``source``: each round
     ``r'(v) = reset * [v = source] + (1 - reset) * sum r(u) / out(u)``, all
     vertices together; after ``rounds`` the ranks are divided by their sum.
     Returns ``id, rank`` (0 for vertices never reached)."""
-    n = _partitions(routes)
-    weighted = _weighted(routes, n)
-    ids = vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    ids, edges = lay_out(vertices, routes, edges_per_partition)
     is_source = F.col("id") == F.lit(source)
-    ranks = materialize(ids.withColumn("r", F.when(is_source, 1.0).otherwise(0.0)).repartition(n, "id"))
+    ranks = materialize(ids.withColumn("r", F.when(is_source, 1.0).otherwise(0.0)))
     try:
         for i in range(1, rounds + 1):
-            ranks = (ids.join(_spread(ranks, weighted), "id", "left")
-                     .select("id", (F.when(is_source, reset).otherwise(0.0)
+            ranks = (ids.join(_spread(ranks, edges), "id", "left")
+                     .select("id", "parts", (F.when(is_source, reset).otherwise(0.0)
                                     + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("r")))
             # No action is needed between rounds; every few rounds the state
             # is checkpointed, which runs them and bounds the lineage.
@@ -103,5 +87,5 @@ def personalized_pagerank(vertices: DataFrame, routes: DataFrame, source, reset:
         scale = 1.0 / total if total else 0.0
         return ranks.select("id", (F.col("r") * F.lit(scale)).alias("rank"))
     finally:
-        weighted.unpersist()
+        edges.unpersist()
         ids.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators.graph import community, model, ranking, traversal
 from sparkworks.operators.ordering import with_position
-from sparkworks.session import fresh_path
+from sparkworks.session import fresh_path, materialize
 from sparkworks.sources.tables import read_table
 
 
@@ -38,6 +38,13 @@ def station_routes(spark: SparkSession, base_dir: str, loops: bool = True) -> Da
     return model.distinct_routes(_trips(spark, base_dir), "start_terminal", "end_terminal", loops=loops)
 
 
+def _stored_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices and routes for jobs that read them several times: the trips
+    are aggregated once and the routes written."""
+    routes = materialize(station_routes(spark, base_dir))
+    return model.vertex_ids(_stations(spark, base_dir), "station_id", routes, "src", "dst"), routes
+
+
 # Shared SQL pieces: edges one per trip id, distinct routes and vertices.
 _EDGES = "(SELECT DISTINCT trip_id, start_terminal AS src, end_terminal AS dst FROM trips)"
 _ROUTES = "(SELECT DISTINCT start_terminal AS src, end_terminal AS dst FROM trips)"
@@ -198,7 +205,7 @@ SELECT id, landmark, min(hops)::INTEGER AS hops FROM r GROUP BY id, landmark
 
 def pagerank(spark: SparkSession, base_dir: str, reset: float = 0.15, tol: float = 0.01) -> DataFrame:
     """PageRank over distinct routes, iterated to a tolerance and scaled to sum to the vertex count."""
-    return ranking.pagerank(station_vertices(spark, base_dir), station_routes(spark, base_dir), reset, tol)
+    return ranking.pagerank(*_stored_graph(spark, base_dir), reset, tol)
 
 
 def transition_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,13 +222,12 @@ FROM {_ROUTES} r JOIN (SELECT src, count(*) AS n FROM {_ROUTES} GROUP BY src) o
 def personalized_pagerank(spark: SparkSession, base_dir: str, source: int = 2, reset: float = 0.1,
                           rounds: int = 20) -> DataFrame:
     """PageRank restarting only at one source station, fixed rounds, scaled to sum to one."""
-    return ranking.personalized_pagerank(station_vertices(spark, base_dir), station_routes(spark, base_dir),
-                                         source, reset, rounds)
+    return ranking.personalized_pagerank(*_stored_graph(spark, base_dir), source, reset, rounds)
 
 
 def label_propagation(spark: SparkSession, base_dir: str, rounds: int = 5) -> DataFrame:
     """Community labels of stations after synchronous label-propagation rounds."""
-    return community.label_propagation(station_vertices(spark, base_dir), station_routes(spark, base_dir), rounds)
+    return community.label_propagation(*_stored_graph(spark, base_dir), rounds)
 
 
 def shortest_paths(spark: SparkSession, base_dir: str, from_id: int = 21, to_id: int = 2,

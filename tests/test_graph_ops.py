@@ -3,8 +3,9 @@ from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sparkworks.operators.graph import community, model, ranking, traversal
+from sparkworks.operators.graph import community, layout, model, ranking, traversal
 
 # A small directed graph with a loop (3->3), a two-way pair (1<->2), a sink
 # (6), a vertex without edges (9) and a hub (5).
@@ -58,6 +59,26 @@ def test_personalized_pagerank_matches_rounds(spark, graph):
     assert got[9] == 0.0
 
 
+def test_busy_source_is_split(spark):
+    # Vertex 0 leads to all others, which lead back to it.
+    others = list(range(1, 201))
+    v = spark.range(201)
+    e = spark.createDataFrame([(0, x) for x in others] + [(x, 0) for x in others], "src long, dst long")
+    ids, edges = layout.lay_out(v, e, edges_per_partition=40)
+    places = {r.place for r in edges.where("src = 0").select(F.spark_partition_id().alias("place")).distinct().collect()}
+    assert len(places) > 3
+    assert edges.count() == 400 and layout.send(ids, edges).count() == 400
+    edges.unpersist()
+    ids.unpersist()
+    hub, leaf = 1.0, 0.0
+    for _ in range(3):
+        hub, leaf = 0.1 + 0.9 * 200 * leaf, 0.9 * hub / 200
+    got = {r.id: r.rank for r in ranking.personalized_pagerank(v, e, 0, rounds=3, edges_per_partition=40).collect()}
+    total = hub + 200 * leaf
+    assert abs(got[0] - hub / total) < 1e-9
+    assert all(abs(got[x] - leaf / total) < 1e-9 for x in others)
+
+
 def test_transition_weights_sum_to_one(spark, graph):
     _, e = graph
     sums = Counter()
