@@ -28,6 +28,21 @@ def test_sparse_matmul_matches_dense(spark):
     assert (9, 9) not in got
 
 
+def test_sparse_matmul_splits_a_dense_inner_index(spark):
+    rng = np.random.default_rng(8)
+    a, b = np.zeros((60, 3)), np.zeros((3, 50))
+    a[:, 1], b[1, :] = rng.integers(1, 9, 60), rng.integers(1, 9, 50)
+    a[5, 0], b[0, 7], a[6, 2] = 4, 5, 3
+    cells = [spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "i long, j long, v double")
+             for m in (a, b)]
+    got = np.zeros((60, 50))
+    rows = matrix.sparse_matmul(*cells, block_cells=7).collect()
+    for r in rows:
+        got[r.i, r.k] = r.v
+    assert len(rows) == 60 * 50
+    assert (got == a @ b).all()
+
+
 def brute_mutual(lists):
     people = set(lists)
     pairs = set()
