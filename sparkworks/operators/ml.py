@@ -12,19 +12,22 @@ from collections.abc import Sequence
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.ordering import with_position
 
-def index_labels(df: DataFrame, col: str, out: str = "index"):
-    """Fit a string indexer (most frequent category first, equal counts in
-    ascending order of the value) and return ``(model, indexed df)``."""
-    model = StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc",
-                          handleInvalid="keep").fit(df)
-    return model, model.transform(df)
+
+def index_labels(df: DataFrame, col: str, out: str = "index") -> DataFrame:
+    """Each value of ``col`` with its number of rows ``n`` and its index from
+    0: most frequent first, equal counts in ascending order of the value, a
+    null after all others."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return (with_position(counts, [F.col(col).isNull(), F.desc("n"), F.asc(col)], out)
+            .withColumn(out, (F.col(out) - 1).cast("double")))
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features",

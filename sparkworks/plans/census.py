@@ -55,10 +55,7 @@ SELECT column_name, n::BIGINT AS n, mean::DOUBLE AS mean, stddev::DOUBLE AS stdd
 def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occupation categories with their row counts and indexes (most
     frequent first, equal counts by value)."""
-    census = _census(spark, base_dir)
-    model, _ = ml.index_labels(census, "occupation", "index")
-    counts = census.groupBy("occupation").agg(F.count(F.lit(1)).alias("n"))
-    return model.transform(counts).select("occupation", "n", F.col("index").cast("double"))
+    return ml.index_labels(_census(spark, base_dir), "occupation")
 
 
 LABEL_INDEX_SQL = """

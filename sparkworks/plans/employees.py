@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.keyed import upsert_by_key
+from sparkworks.session import materialize
 from sparkworks.sources.tables import read_table
 
 KEY = ["employee_id"]
@@ -81,7 +82,7 @@ SELECT employee_id, department, lastname, jobtitle, salary FROM {_KEYED_SQL} WHE
 def manager_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each employee with the last name and title of their manager; unknown
     or missing managers drop the employee."""
-    staff = employees(spark, base_dir).select("employee_id", "lastname", "managerid", "jobtitle")
+    staff = materialize(employees(spark, base_dir).select("employee_id", "lastname", "managerid", "jobtitle"))
     managers = staff.select(F.col("employee_id").alias("managerid"), F.col("lastname").alias("manager_lastname"),
                             F.col("jobtitle").alias("manager_title"))
     return staff.join(managers, "managerid").select("employee_id", "lastname", "managerid",

@@ -4,6 +4,7 @@ a sorted export and group counts."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +93,11 @@ def sorted_export(spark: SparkSession, base_dir: str, output: str | None = None)
     keys = ("country", "treatment", "submitted_at", "age", "gender", "state", "self_employed",
             "family_history", "work_interfere", "no_employees", "comments")
     order = [F.col(c).asc_nulls_first() for c in keys]
-    ranked = with_position(_survey(spark, base_dir), order).orderBy("pos")
-    ranked.write.mode("errorifexists").parquet(f"{output}/parquet")
-    back = spark.read.parquet(f"{output}/parquet")
-    files.write_csv(back.orderBy("pos"), f"{output}/csv", header=False)
-    return back.select("pos", "submitted_at", "age", "gender", "country", "treatment", "comments")
+    ranked = with_position(_survey(spark, base_dir), order).orderBy("pos").persist(StorageLevel.MEMORY_AND_DISK)
+    files.write_parquet(ranked, f"{output}/parquet")
+    files.write_csv(ranked, f"{output}/csv", header=False)
+    ranked.unpersist()
+    return spark.read.parquet(f"{output}/parquet").select("pos", "submitted_at", "age", "gender", "country", "treatment", "comments")
 
 
 SORTED_EXPORT_SQL = """

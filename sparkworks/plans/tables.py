@@ -17,4 +17,8 @@ def table_profile(spark: SparkSession, base_dir: str, tables=SOURCE_TABLES) -> D
         name = fresh_name(t)
         catalog.register_parquet(spark, name, table_path(base_dir, t))
         names[t] = name
-    return catalog.table_profile(spark, names).select("table_name", "n_rows", "n_columns", "columns")
+    profile = catalog.table_profile(spark, names).select("table_name", "n_rows", "n_columns", "columns")
+    # The statistics are read by now; the files stay where they are.
+    for name in names.values():
+        catalog.forget_table(spark, name)
+    return profile

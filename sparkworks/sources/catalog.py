@@ -80,6 +80,12 @@ def register_parquet(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_name(name)} USING parquet LOCATION '{path}'")
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table made by :func:`register_parquet` out of the catalog; its
+    files stay."""
+    spark.sql(f"DROP TABLE {_check_name(name)}")
+
+
 def table_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Row count, column count, stored size and column list of each table.
 

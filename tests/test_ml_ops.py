@@ -111,3 +111,10 @@ def test_classification_metrics_match_definition(spark):
         f1s += ap / n * f1
     assert abs(got.accuracy - sum(a == b for a, b in pairs) / n) < 1e-12
     assert abs(got.weighted_f1 - f1s) < 1e-12
+
+
+def test_index_labels_orders_by_frequency_then_value(spark):
+    values = ["b", "b", "a", "a", "c", "c", "c", "", None, None, None, None]
+    df = spark.createDataFrame([(v,) for v in values], "kind string")
+    got = {r["kind"]: (r["n"], r["index"]) for r in ml.index_labels(df, "kind").collect()}
+    assert got == {"c": (3, 0.0), "a": (2, 1.0), "b": (2, 2.0), "": (1, 3.0), None: (4, 4.0)}
