@@ -4,8 +4,8 @@ A multinomial logistic regression over hashed word n-grams tells licence
 families from ordinary paragraphs.  It learns from notices built around the
 licences' names and opening sentences, and from a bounded sample of
 paragraphs of the corpus.  Its threshold for "no known licence" is set on
-held-out ordinary paragraphs, and a notice counts only if it also repeats
-enough of one of the family's templates.
+held-out ordinary paragraphs.  It judges the places that repeat enough of one
+of the families' templates, also where line breaks wrap them.
 """
 
 from __future__ import annotations
@@ -22,24 +22,26 @@ from pyspark.sql import functions as F
 from sparkworks.llm import words as W
 from sparkworks.sources.tables import read_table
 
-#: Names and opening sentences by licence family.
+#: Names and opening sentences by licence family, without version numbers.
 TEMPLATES = {
-    "apache": ("Apache License, Version 2.0", "Apache-2.0", "Apache License 2.0"),
-    "mit": ("MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "gpl": ("GNU General Public License, version 3", "GNU General Public License, version 2", "GPL version 3",
-            "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    "lgpl": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License as published by the Free Software Foundation"),
-    "agpl": ("GNU Affero General Public License, version 3", "GNU Affero General Public License as published by the Free Software Foundation"),
-    "bsd": ("BSD 3-Clause License", "BSD 2-Clause License", "BSD License",
+    "apache": ("Apache License", "Apache Licence", "Apache Software License", "Apache-2.0", "Apache 2.0"),
+    "mit": ("MIT License", "MIT Licence", "License: MIT", "License-Identifier: MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    "gpl": ("GNU General Public License", "GNU General Public Licence", "GNU GPL", "GPL version", "GPL v2", "GPL v3", "GPL-2.0", "GPL-3.0"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL version", "LGPL v2", "LGPL v3", "LGPL-2.1", "LGPL-3.0"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL version", "AGPL v3", "AGPL-3.0"),
+    "bsd": ("BSD License", "BSD Licence", "BSD 3-Clause", "BSD 2-Clause", "BSD-style license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    "mpl": ("Mozilla Public License, version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    "cc-by": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "cc0": ("CC0 1.0 Universal", "Creative Commons Zero"),
+    "mpl": ("Mozilla Public License", "Mozilla Public Licence", "MPL version", "MPL-2.0", "MPL 1.1"),
+    "cc-by": ("CC BY", "Creative Commons Attribution"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non-Commercial"),
+    "cc0": ("CC0 1.0", "CC0 Universal", "Creative Commons Zero", "Creative Commons CC0"),
 }
 LEADS = ("", "Licensed under the", "Licensed under", "Released under the", "This work is licensed under the", "This work is licensed under a", "Distributed under the",
-         "This file is available under", "This program is free software: you can redistribute it and/or modify")
+         "This file is available under", "redistribute it and/or modify it under the terms of the", "is subject to the terms of the")
+#: What may follow a name.
+VERSIONS = ("", ", version 3", ", Version 2.0", " v2.0", " 4.0 International License", " 3.0 Unported License", " as published by the Free Software Foundation")
 FAMILIES = ("", *TEMPLATES)  # the first is no known licence
 
 FEATURES = 1 << 14
@@ -48,8 +50,13 @@ GRAM = 3
 SAMPLE = 4000
 #: Share of ordinary paragraphs that may pass the threshold; the templates then rule them out.
 FALSE_ALARMS = 0.01
-#: Share of a template's words, in order and side by side, that a notice has to repeat.
+#: Share of a template's word pairs that a notice has to repeat, close together.
 OVERLAP = 0.8
+#: Words on either side of a repeated template that the classifier reads with it.
+AROUND = 8
+#: Last bytes of a sentence: . ! ? : ; and the full-width stop, exclamation and question marks.
+STOPS = np.array([*b".!?:;", *(int.from_bytes(c.encode()) for c in "。！？")])
+UNQUOTED = W.NOT_SPACE & ~W.byte_set("\"')]*/#")
 
 
 def _grams(words: W.Words, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +69,31 @@ def _grams(words: W.Words, hashes: np.ndarray, start: np.ndarray, end: np.ndarra
     return np.concatenate(runs), (np.concatenate(found) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[W.Words, np.ndarray, np.ndarray]:
-    """Words of the texts, and first word and end of every line that has any."""
+def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[W.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts, the first word of every line that has any, and
+    which of these lines follow a gap (a line without words, or the text's
+    start) and which begin a paragraph.
+
+    A paragraph ends at a gap or with a line that ends a sentence; other line
+    breaks only wrap it.  Comment marks are no words."""
     words = W.find_words(data, offsets, W.ALNUM, fold=True)
+    breaks = np.flatnonzero(data == 10)
     new = np.zeros(len(words.start) + 1, bool)
     new[words.first] = True
-    new[np.searchsorted(words.start, np.flatnonzero(data == 10))] = True
-    borders = np.flatnonzero(new)
-    return words, borders[:-1], borders[1:]
+    new[np.searchsorted(words.start, breaks)] = True
+    begin = np.flatnonzero(new[:-1])
+    at = words.start[begin]
+    row = np.searchsorted(breaks, at)  # line breaks before each line
+    gap = np.ones(len(begin), bool)
+    gap[1:] = np.diff(row) > 1
+    gap |= np.isin(begin, words.first)
+    seen = np.flatnonzero(UNQUOTED[data])
+    ended = np.ones(len(begin), bool)
+    if len(breaks):
+        last = seen[np.maximum(np.searchsorted(seen, breaks[np.maximum(row - 1, 0)]) - 1, 0)] if len(seen) else np.zeros(len(begin), int)
+        wide = sum(data[np.maximum(last - k, 0)].astype(np.int64) << 8 * k for k in range(3))
+        ended = np.isin(data[last], STOPS) | np.isin(wide, STOPS)
+    return words, begin, gap, gap | ended
 
 
 def _features(texts: list[str]) -> list:
@@ -110,10 +134,11 @@ def train(docs: DataFrame) -> Classifier:
     sample = hashed.join(F.broadcast(smallest), "hash").groupBy("hash").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
     texts = [r.text for r in sample.orderBy("hash").collect()]
     templates = Templates()
-    lines = [x for t in texts for x in t.split("\n") if x.strip() and "licen" not in x.lower() and not templates.match(x)]
-    plain = [lines[i] for i in np.random.default_rng(0).permutation(len(lines))[:SAMPLE * 3 // 2]] or ["no text"]
+    usual = [x for t in texts for x in t.split("\n") if x.strip() and "licen" not in x.lower() and not templates.match(x)]
+    plain = [usual[i] for i in np.random.default_rng(0).permutation(len(usual))[:SAMPLE * 3 // 2]] or ["no text"]
     kept, held = plain[:max(1, len(plain) * 2 // 3)], plain[len(plain) * 2 // 3:]
-    notices = [(k, f"{lead} {t}{tail}") for k, f in enumerate(FAMILIES) for t in TEMPLATES.get(f, ()) for lead in LEADS for tail in ("", ". " + " ".join(kept[len(t) % len(kept)].split()[:12]))]
+    notices = [(k, f"{lead} {t}{version}{tail}") for k, f in enumerate(FAMILIES) for t in TEMPLATES.get(f, ()) for n, lead in enumerate(LEADS)
+               for version in (VERSIONS[n % len(VERSIONS)], VERSIONS[(n + 3) % len(VERSIONS)]) for tail in ("", ". " + " ".join(kept[len(t) % len(kept)].split()[:12]))]
     rows = [*zip([float(k) for k, _ in notices], _features([t for _, t in notices]), strict=True), *((0.0, v) for v in _features(kept))]
     model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(2))
     fitted = Classifier(model.coefficientMatrix.toArray().T.astype(np.float32), model.interceptVector.toArray(), 0.0)
@@ -125,49 +150,84 @@ def train(docs: DataFrame) -> Classifier:
 
 
 class Templates:
-    """Word pairs of each family's templates."""
+    """Word pairs of all templates, in one sorted table."""
 
     def __init__(self):
-        self.pairs = {f: [self._pairs(t.encode()) for t in TEMPLATES[f]] for f in TEMPLATES}
-
-    def match(self, text: str) -> bool:
-        """Whether a text repeats half of any template."""
-        pairs = self._pairs(text.encode())
-        return any(self.overlap(f, pairs) >= 0.5 for f in self.pairs)
+        texts = [(FAMILIES.index(f), t) for f, ts in TEMPLATES.items() for t in ts]
+        self.family = [f for f, _ in texts]
+        pairs = [np.unique(self._pairs(t)) for _, t in texts]
+        self.sizes = [len(p) for p in pairs]
+        self.table = np.unique(np.concatenate(pairs))
+        self.members = [np.isin(self.table, p) for p in pairs]
 
     @staticmethod
-    def _pairs(raw: bytes) -> set[int]:
-        hashes = W.find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), W.ALNUM, fold=True).hashes()
-        return set(W.gram_hashes(hashes, min(2, len(hashes))).tolist())
+    def _pairs(text: str) -> np.ndarray:
+        raw = text.encode()
+        return W.gram_hashes(W.find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), W.ALNUM, fold=True).hashes(), 2)
 
-    def overlap(self, family: str, pairs: set[int]) -> float:
-        return max(len(t & pairs) / len(t) for t in self.pairs[family])
+    def match(self, text: str) -> bool:
+        """Whether a text repeats half of any template."""
+        found = np.isin(self.table, self._pairs(text))
+        return any(2 * (found & m).sum() >= n for m, n in zip(self.members, self.sizes, strict=True))
+
+    def places(self, hashes: np.ndarray, block: np.ndarray) -> list[tuple[int, int, int]]:
+        """First word, end and family of each stretch of words in one block
+        that repeats enough of a template; a template's word may be missing or
+        replaced, so a stretch may be a quarter longer than the template."""
+        pairs = W.gram_hashes(hashes, 2)
+        which = np.minimum(np.searchsorted(self.table, pairs), len(self.table) - 1)
+        at = np.flatnonzero((self.table[which] == pairs) & (block[:-1] == block[1:])) if len(pairs) else np.zeros(0, int)
+        which, found = which[at], []
+        for family, member, size in zip(self.family, self.members, self.sizes, strict=True):
+            mine = member[which]
+            where, ids, need = at[mine], which[mine], int(np.ceil(OVERLAP * size))
+            near = where[need - 1:] - where[:len(where) - need + 1] < size * 5 // 4 if len(where) >= need else np.zeros(0, bool)
+            for i in np.flatnonzero(near).tolist():
+                last = int(np.searchsorted(where, where[i] + size * 5 // 4))
+                if len(set(ids[i:last].tolist())) >= need and block[where[i]] == block[where[last - 1]]:
+                    found.append((int(where[i]), int(where[last - 1]) + 2, family))
+        return sorted(found)
 
 
 def find_licences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of ``docs`` (text), n_paragraphs, and licences: family,
-    first word and end of each notice, and the log odds for it.
+    first word and end of the lines that hold each notice, and the log odds
+    for it.
 
-    Every line is a paragraph.  Null and empty texts have none; repeated rows
-    are answered alike.  Families are the keys of TEMPLATES."""
+    A notice may be wrapped over several lines, but holds no blank one.  Null
+    and empty texts have none; repeated rows are answered alike.  Families are
+    the keys of TEMPLATES."""
     model = docs.sparkSession.sparkContext.broadcast(train(docs))
 
     def start():
         templates = Templates()
 
         def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
-            words, begin, end = paragraphs(data, offsets)
+            words, begin, gap, new = lines(data, offsets)
             hashes, found = words.hashes(), [[] for _ in range(rows.num_rows)]
-            odds = model.value.odds(*_grams(words, hashes, begin, end), len(begin))
-            best = odds.argmax(1)
-            text = np.searchsorted(words.first, begin, "right") - 1
-            for i in np.flatnonzero((best > 0) & (odds.max(1) > model.value.least)).tolist():
-                pairs = set(W.gram_hashes(hashes[begin[i]:end[i]], min(2, int(end[i] - begin[i]))).tolist())
-                family = FAMILIES[best[i]]
-                if templates.overlap(family, pairs) >= OVERLAP:
-                    first = int(words.first[text[i]])
-                    found[text[i]].append({"family": family, "first": int(begin[i]) - first, "end": int(end[i]) - first, "log_odds": float(odds[i].max())})
-            return np.bincount(text, minlength=rows.num_rows), found
+            block = np.repeat(np.cumsum(gap), np.diff(np.append(begin, len(hashes))))
+            notices: list[list] = []  # first word, end, families of the templates repeated there
+            for first, end, family in templates.places(hashes, block):
+                if notices and first < notices[-1][1]:
+                    notices[-1][1] = max(notices[-1][1], end)
+                    notices[-1][2].add(family)
+                else:
+                    notices.append([first, end, {family}])
+            if notices:
+                first, end = (np.array([n[i] for n in notices]) for i in (0, 1))
+                low, high = np.searchsorted(block, block[first]), np.searchsorted(block, block[first], "right")
+                odds = model.value.odds(*_grams(words, hashes, np.maximum(first - AROUND, low), np.minimum(end + AROUND, high)), len(notices))
+                text = np.searchsorted(words.first, first, "right") - 1
+                line, after = np.searchsorted(begin, first, "right") - 1, np.searchsorted(begin, end)
+                ends = np.append(begin, len(hashes))
+                for i, (_, _, families) in enumerate(notices):
+                    best = max(families, key=lambda f: odds[i, f])
+                    if odds[i, best] > model.value.least:
+                        base, held = int(words.first[text[i]]), found[text[i]]
+                        notice = {"family": FAMILIES[best], "first": int(begin[line[i]]) - base, "end": int(ends[after[i]]) - base, "log_odds": float(odds[i, best])}
+                        if not any(h["family"] == notice["family"] and h["end"] > notice["first"] for h in held):
+                            held.append(notice)
+            return np.bincount(np.searchsorted(words.first, begin[new], "right") - 1, minlength=rows.num_rows), found
 
         return compute
 
