@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -37,6 +38,10 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 PLACE = {c: (a, i) for a, letters in enumerate(ALPHABETS) for i, c in enumerate(letters)}
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+#: Ahead of a letter that is a capital, or of a script without case.
+_CAPITAL = f"(?![{''.join(c for c in map(chr, range(sys.maxunicode + 1)) if c.islower())}])"
+#: Titles that are ordinary words too: only a capital makes the next word a name.
+_NOUNS = "Miss|Frau|Madame|Señora|Herr|Monsieur|Señor"
 ENTITIES = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
@@ -44,7 +49,7 @@ ENTITIES = re.compile(rf"""
   | (?P<card>(?<![\w.])\d{{4}}(?:[\x20-]?\d{{4}}){{2}}[\x20-]?\d{{1,7}}(?!\w))
   | (?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
   | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[\x20.-]?)(?:\(?\d{{1,4}}\)?[\x20.-]?){{2,5}}\d{{2,4}}(?!\w)|(?<![\w+(])\(?\d{{3}}\)?[\x20.-]\d{{3}}[\x20.-]\d{{4}}(?!\w))
-  | (?:\b(?P<title>{"|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])})\b\.?\x20(?P<named>{_NAME}(?:\x20{_NAME})?))
+  | (?:\b(?!(?:{_NOUNS})\x20(?!{_CAPITAL}))(?P<title>{"|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])})\b\.?\x20(?P<named>{_NAME}(?:\x20{_CAPITAL}{_NAME})?))
   | \b(?P<forename>{"|".join(FEMALE + MALE)})\x20(?P<surname>[A-Z]{_NAME})
 """, re.VERBOSE)
 LISTED = frozenset(FEMALE + MALE)

@@ -31,6 +31,13 @@ def test_kinds_keep_their_format():
     assert not any(x in out for x in ("doe", "Doe", "4111", "10.20.30.40", "078-05", "010-4477", "Петров"))
 
 
+def test_words_after_a_name_stay():
+    """Invented people."""
+    out, count = MADE_UP.text("Mrs Schmidt went home. Dr. Özdemir Çelik spoke. Die Frau ging. Mr 王 明 came.")
+    assert re.fullmatch(r"Mrs [A-Z]\w{6} went home\. Dr\. \w{7} \w{5} spoke\. Die Frau ging\. Mr \w \w came\.", out) and count == 3
+    assert "Schmidt" not in out and "Özdemir" not in out
+
+
 def test_no_two_entities_share_a_stand_in():
     for kind, values in {"email": [f"a{i}@b{i % 7}.org" for i in range(300)], "card": [f"{i:016d}" for i in range(300)], "ip": [f"1.2.{i % 9}.{i % 251}" for i in range(300)],
                          "name": [*FEMALE, *MALE, "Li", "Bo", "Al", "Jack Li", *(f"{a}{b}" for a in "ABC" for b in "aeiou")]}.items():
