@@ -18,6 +18,8 @@ import re
 import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,34 @@ from sparkworks.llm import words as W
 from sparkworks.sources.tables import read_table
 
 #: Forenames by gender, each list a domain of its own; a stand-in comes from the same list.
-FEMALE = "Alice Anna Barbara Carla Carmen Claire Clara Elena Elisabeth Emma Eva Frieda Greta Hanna Helen Ines Isabel Jane Julia Karin Laura Lucy Maria Marie Martha Nina Paula Rosa Sarah Sophie".split()
-MALE = "Adam Albert Anton Bruno Carlos Charles Daniel David Diego Emil Felix Frank George Hans Henry Jack Jean John Jorge Karl Louis Luis Mark Martin Oscar Paul Peter Pierre Thomas Victor".split()
+FEMALE = """
+    Alice Anna Barbara Carla Carmen Claire Clara Elena Elisabeth Emma Eva Frieda Greta Hanna Helen Ines Isabel Jane Julia Karin Laura Lucy Maria Marie
+    Martha Nina Paula Rosa Sarah Sophie Adriana Agnes Alexandra Alicia Alina Amanda Amelia Amélie Ana Andrea Angela Angelika Anita Anja Anke Anne Annette
+    Antonia Ashley Astrid Ayşe Beate Beatrice Beatriz Bettina Birgit Brenda Brigitte Camille Carolina Caroline Catherine Cecilia Céline Chantal Charlotte
+    Chloé Christiane Christina Christine Claudia Cristina Cynthia Daniela Deborah Denise Diana Donna Doris Dorothea Dorothy Elizabeth Elke Emily Erika
+    Esther Eveline Fatima Fatma Florence Franziska Françoise Gabriela Gabriele Gisela Gloria Hannah Heike Helena Helga Hélène Inge Ingrid Irene Isabella
+    Isabelle Jacqueline Janet Janina Jasmin Jennifer Jessica Joan Johanna Josefina Juliane Juliette Jutta Karen Katharina Katherine Kathrin Katja Kerstin
+    Kimberly Kristina Lea Lena Léa Linda Lisa Louise Lucía Luise Luisa Magdalena Manon Manuela Margaret Margarita Margot Marina Marion Marlene Marta
+    Martina Mary María Mathilde Megan Melanie Melissa Mercedes Michelle Mónica Monika Monique Nadine Nancy Natalia Natalie Nathalie Nicole Nora Olga
+    Olivia Pamela Patricia Petra Pilar Rachel Rebecca Regina Renate Rita Rosario Ruth Sabine Sabrina Samantha Sandra Sara Silke Silvia Simone Sofia Sofía
+    Sonja Stefanie Stephanie Susan Susanne Svenja Sylvie Tanja Teresa Theresa Ulrike Ursula Ute Valentina Valérie Vanessa Vera Verónica Victoria Virginia
+    Virginie Yvonne Zoe Élodie
+""".split()
+MALE = """
+    Adam Albert Anton Bruno Carlos Charles Daniel David Diego Emil Felix Frank George Hans Henry Jack Jean John Jorge Karl Louis Luis Mark Martin Oscar
+    Paul Peter Pierre Thomas Victor Aaron Abdul Adrian Ahmed Alain Alan Alberto Alejandro Alexander Alexandre Alfred Ali Alfonso Álvaro Andrew Andreas
+    Andrés André Anthony Antoine Antonio Armin Arnaud Arthur Axel Benjamin Benoît Bernard Bernd Bertrand Björn Brandon Brian Cédric Christian Christoph
+    Christophe Christopher Claude Claus Daniele Dennis Dieter Dietmar Dirk Dominik Donald Douglas Eduardo Edward Emmanuel Enrique Eric Erik Ernst Étienne
+    Eugen Fabian Federico Fernando Florian François Francisco Franz Frédéric Friedrich Fritz Gabriel Gary Georg Georges Gerald Gerhard Gilles Gonzalo
+    Gregory Guillaume Guillermo Günter Günther Gustav Harald Hartmut Heinrich Heinz Helmut Herbert Hermann Holger Horst Hugo Ibrahim Ignacio Ivan Jacob
+    Jacques Jaime James Jan Jason Javier Jeffrey Jens Jeremy Jérôme Jesús Joachim Joaquín Johann Johannes Jonas Jonathan Joseph José Joshua Juan Julien
+    Julio Julian Jürgen Justin Kai Kenneth Kevin Klaus Konrad Kurt Lars Laurent Lawrence Leon Lorenzo Lothar Luc Lucas Ludwig Lukas Manfred Manuel Marc
+    Marcel Marco Marcos Mario Markus Mateo Mathieu Matthew Matthias Maurice Max Maximilian Mehmet Michael Michel Miguel Mohamed Mohammed Moritz Mustafa
+    Nicholas Nicolas Nicolás Nikolaus Norbert Olaf Oliver Olivier Omar Otto Pablo Pascal Patrick Pedro Philip Philipp Philippe Rafael Rainer Ralf Ramón
+    Raymond Raúl Reinhard René Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf Ronald Rudolf Ryan Samuel Santiago Scott Sebastian Sébastien
+    Sergio Siegfried Simon Stefan Stephan Stephen Steven Sven Théo Thierry Thorsten Tim Timothy Tobias Torsten Udo Ulrich Uwe Vicente Vincent Volker
+    Walter Werner Wilhelm William Wolfgang Xavier Yusuf Yves
+""".split()
 FEMALE_TITLES, MALE_TITLES, TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora".split(), "Mr Herr Monsieur Sr Señor".split(), "Dr Prof".split()
 
 #: Alphabets that letters keep to: by script, case and, in Latin, vowels apart so that names stay readable.
@@ -42,6 +70,18 @@ _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
 _CAPITAL = f"(?![{''.join(c for c in map(chr, range(sys.maxunicode + 1)) if c.islower())}])"
 #: Titles that are ordinary words too: only a capital makes the next word a name.
 _NOUNS = "Miss|Frau|Madame|Señora|Herr|Monsieur|Señor"
+_TITLES = "|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])
+_SORTED = sorted(FEMALE + MALE, key=lambda n: (n[0], -len(n), n))
+#: By first letter, so that most words are passed over at once.
+_FORENAMES = "|".join(f"{first}(?:{'|'.join(n[1:] for n in names)})" for first, names in groupby(_SORTED, itemgetter(0)))
+#: A further forename or an initial, ahead of the surname.
+_FIRST = rf"(?:(?:(?:{_FORENAMES})\b|{_CAPITAL}[^\W\d_]\.)\x20)"
+#: Words that lead a surname and stay as they are.
+_PARTICLES = r"(?:(?:de\x20l[ao]s?|de|del|della|di|da|dos|das|du|van\x20de[nr]?|van|von\x20de[nr]|von\x20und\x20zu|von|bin|ibn)\x20)"
+PARTICLES = frozenset("de la las los lo del della di da dos das du van den der von und zu bin ibn".split())
+_SURNAME = rf"(?:[DLOdl]['’])?{_CAPITAL}(?:[^\W\d_]{{2,}}|[^\W\d_a-zA-Z])(?:-[^\W\d_]+)?"
+_WORD = re.compile(r"[^\W\d_]+")
+_CAPITALISED = re.compile(rf"\b{_CAPITAL}[^\W\d_]+\b")
 ENTITIES = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
@@ -49,8 +89,9 @@ ENTITIES = re.compile(rf"""
   | (?P<card>(?<![\w.])\d{{4}}(?:[\x20-]?\d{{4}}){{2}}[\x20-]?\d{{1,7}}(?!\w))
   | (?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
   | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[\x20.-]?)(?:\(?\d{{1,4}}\)?[\x20.-]?){{2,5}}\d{{2,4}}(?!\w)|(?<![\w+(])\(?\d{{3}}\)?[\x20.-]\d{{3}}[\x20.-]\d{{4}}(?!\w))
-  | (?:\b(?!(?:{_NOUNS})\x20(?!{_CAPITAL}))(?P<title>{"|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])})\b\.?\x20(?P<named>{_NAME}(?:\x20{_CAPITAL}{_NAME})?))
-  | \b(?P<forename>{"|".join(FEMALE + MALE)})\x20(?P<surname>[A-Z]{_NAME})
+  | (?=[A-ZÀ-Þ])\b(?:
+        (?!(?:{_NOUNS})\x20(?!{_CAPITAL}|{_PARTICLES}))(?:(?:{_TITLES})\b\.?\x20)+(?P<named>{_FIRST}*{_PARTICLES}?{_NAME}(?:\x20{_PARTICLES}?{_SURNAME})?)
+      | (?P<forename>{_FORENAMES})(?:-(?:{_FORENAMES}))?\x20{_FIRST}*{_PARTICLES}?{_SURNAME})
 """, re.VERBOSE)
 LISTED = frozenset(FEMALE + MALE)
 
@@ -108,7 +149,7 @@ class Surrogates:
 
     def _replace(self, kind: str, text: str) -> str:
         if kind == "name":
-            return re.sub(r"[^\W\d_]+", lambda m: self.name(m[0]), text)
+            return _WORD.sub(lambda m: m[0] if m[0] in PARTICLES else self.name(m[0]), text)
         if kind == "email":
             user, _, host = text.partition("@")
             *labels, top = host.split(".")  # people of one host stay together
@@ -125,13 +166,30 @@ class Surrogates:
         return text[:start] + self.same_shape(text[start:], kind)
 
     def text(self, text: str) -> tuple[str, int]:
-        """The text with stand-ins, and how many."""
-        def stand_in(m: re.Match) -> str:
+        """The text with stand-ins, and how many.
+
+        Every part of a name that the text holds in full is replaced wherever
+        it stands alone, also with a genitive s."""
+        found = list(ENTITIES.finditer(text))
+        names = {w for m in found if m["named"] or m["forename"] for w in _WORD.findall(m["named"] or m[0]) if len(w) > 1 and not w[0].islower()}
+        out, at, count = [], 0, len(found)
+
+        def mention(m: re.Match) -> str:
+            nonlocal count
+            name = m[0] if m[0] in names else m[0][:-1] if m[0].endswith("s") and m[0][:-1] in names else ""
+            count += bool(name)
+            return self.replace("name", name) + m[0][len(name):] if name else m[0]
+
+        for m in found:
+            between = text[at:m.start()]
+            out.append(_CAPITALISED.sub(mention, between) if names else between)
             if m["named"]:
-                return m[0][:m.start("named") - m.start()] + self.replace("name", m["named"])
-            return self.replace("name" if m["forename"] else m.lastgroup, m[0])
-
-        return ENTITIES.subn(stand_in, text)
+                out += m[0][:m.start("named") - m.start()], self.replace("name", m["named"])
+            else:
+                out.append(self.replace("name" if m["forename"] else m.lastgroup, m[0]))
+            at = m.end()
+        out.append(_CAPITALISED.sub(mention, text[at:]) if names else text[at:])
+        return "".join(out), count
 
 
 def luhn(number: str) -> bool:
@@ -150,7 +208,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with stand-ins in ``text`` and all other columns as they were.
 
     Finds e-mail and network addresses, card, bank, social-security and phone
-    numbers, and names after a title or with a listed forename.  The same key
+    numbers, names after a title or with a listed forename, and other mentions of
+    these names in the same text.  The same key
     gives the same stand-ins in every run and table.  Null stays null, and
     repeated rows stay alike."""
     return W.unpack(_replaced(W.pack(docs), key, ("row",)), docs)

@@ -38,6 +38,18 @@ def test_words_after_a_name_stay():
     assert "Schmidt" not in out and "Özdemir" not in out
 
 
+def test_all_mentions_of_a_name_are_replaced_alike():
+    """Invented people."""
+    out, count = MADE_UP.text("Anna Schmidt called. Schmidt said that Schmidts car is gone; Anna left.")
+    m = re.fullmatch(r"(\w+) ([A-Z]\w{6}) called\. (\w+) said that (\w+)s car is gone; (\w+) left\.", out)
+    assert m and count == 4 and m[2] == m[3] == m[4] != "Schmidt" and m[1] == m[5] != "Anna"
+    for name in ("Stefan Becker", "Hans Özdemir", "Carlos de la Cruz", "Anna Maria Schmidt", "John Q. Public", "Prof. Dr. Schmidt", "Dr. J. Schmidt", "Ludwig van Dalen", "John O'Brien"):
+        out, count = MADE_UP.text(f"Then {name} went home.")
+        assert count == 1 and out.startswith("Then ") and out.endswith(" went home.")
+        assert not {"Stefan", "Becker", "Özdemir", "Cruz", "Schmidt", "Public", "Dalen", "Brien"} & set(re.findall(r"\w+", out))
+    assert " de la " in MADE_UP.text("Carlos de la Cruz")[0]
+
+
 def test_no_two_entities_share_a_stand_in():
     for kind, values in {"email": [f"a{i}@b{i % 7}.org" for i in range(300)], "card": [f"{i:016d}" for i in range(300)], "ip": [f"1.2.{i % 9}.{i % 251}" for i in range(300)],
                          "name": [*FEMALE, *MALE, "Li", "Bo", "Al", "Jack Li", *(f"{a}{b}" for a in "ABC" for b in "aeiou")]}.items():
