@@ -11,7 +11,7 @@ and at the end one document a source is left, which is taken in part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents, on average, that meet in one group of the reduction tree.
 FAN_IN = 128
 
+DOCUMENT = ("doc_id", "size", "rows", "words")
+
 
 def source_targets(sizes: DataFrame, share: float, weights: Sequence[int], most: int) -> DataFrame:
     """Each source's ``source_size`` and ``target`` in words.
@@ -48,28 +50,38 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[int], most:
     return sources.select(F.col("source").alias("target_source"), "source_size", target.alias("target"))
 
 
-def _draw(*parts: Column) -> Column:
+def _draw(*parts: Column | str) -> Column:
     """A number from 0 up to 1 that depends on ``parts`` alone."""
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 53)) / float(1 << 53)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once; written out, an expression doubles with each use."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _meet(state: Column, other: Column) -> Column:
     """The document held so far meets another: one of them is settled, the other is held on."""
     held = state["held"]
-    gain = F.least(held["words"] - held["part"], other["part"])
-    loss = F.least(held["part"], other["words"] - other["part"])
-    gains = other["draw"] * (gain + loss) < loss
-    settled = F.when(gains, held["words"] - held["part"] <= other["part"]).otherwise(held["part"] <= other["words"] - other["part"])
+    room = held["words"] - held["part"]
+    limits = F.struct(F.least(room, other["part"]).alias("gain"), F.least(held["part"], other["words"] - other["part"]).alias("loss"))
+
+    def move(limit: Column) -> Column:
+        gains = other["draw"] * (limit["gain"] + limit["loss"]) < limit["loss"]
+        return F.struct(gains.alias("gains"), F.when(gains, limit["gain"]).otherwise(-limit["loss"]).alias("by"),
+                        F.when(gains, limit["gain"] == room).otherwise(limit["loss"] == held["part"]).alias("settled"))
+
+    def after(moved: Column) -> Column:
+        def having(document: Column, part: Column) -> Column:
+            return F.struct(*[document[c].alias(c) for c in DOCUMENT], part.alias("part"))
 
-    def having(document: Column, part: Column) -> Column:
-        return document.withField("part", part)
+        nothing = F.lit(0.0)
+        kept = F.when(moved["settled"], having(other, other["part"] - moved["by"])).otherwise(having(held, held["part"] + moved["by"]))
+        done = (F.when(moved["settled"], having(held, F.when(moved["gains"], held["words"]).otherwise(nothing)))
+                .otherwise(having(other, F.when(moved["gains"], nothing).otherwise(other["words"]))))
+        return F.struct(kept.alias("held"), F.concat(state["settled"], F.array(done)).alias("settled"))
 
-    return F.struct(
-        F.when(settled, having(other, F.when(gains, other["part"] - gain).otherwise(other["part"] + loss)))
-        .otherwise(having(held, F.when(gains, held["part"] + gain).otherwise(held["part"] - loss))).alias("held"),
-        F.concat(state["settled"], F.array(
-            F.when(settled, having(held, F.when(gains, held["words"]).otherwise(0.0)))
-            .otherwise(having(other, F.when(gains, 0.0).otherwise(other["words"]))))).alias("settled"))
+    return _let(_let(limits, move), after)
 
 
 def rounded(documents: DataFrame, seed: int, fan_in: int = FAN_IN) -> DataFrame:
@@ -79,23 +91,23 @@ def rounded(documents: DataFrame, seed: int, fan_in: int = FAN_IN) -> DataFrame:
     ``documents`` holds source, doc_id, size, rows, words and part; the result
     has the same columns.  The parts of a source keep their sum; one document
     a source may stay in between."""
-    columns = documents.columns
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
+    place = F.xxhash64(F.lit(seed), "source", "doc_id", "size")
     groups = documents.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count(F.lit(1)) / fan_in).alias("groups"))
     left = (documents.join(groups, F.col("source").eqNullSafe(F.col("of")))
-            .select(*columns, F.pmod(place, "groups").alias("group"), "groups"))
+            .select("source", *DOCUMENT, "part", F.pmod(place, "groups").alias("group"), "groups"))
     done, level = [], 0
     while True:
-        item = F.struct(place.alias("place"), "doc_id", "size", "rows", "words", "part", _draw(F.lit(seed), F.lit(level), "size", "doc_id").alias("draw"))
-        items = F.array_sort(F.collect_list(item))
-        nothing = F.slice("items", 1, 0)
-        met = F.aggregate(F.slice("items", 2, F.size("items")), F.struct(F.get("items", F.lit(0)).alias("held"), nothing.alias("settled")), _meet)
+        draw = _draw(F.lit(seed), F.lit(level), "source", "size", "doc_id")
+        items = F.array_sort(F.collect_list(F.struct(place.alias("place"), *DOCUMENT, "part", draw.alias("draw"))))
+        first = F.get("items", F.lit(0))
+        start = F.struct(*[first[c].alias(c) for c in (*DOCUMENT, "part")])
+        met = F.aggregate(F.slice("items", 2, F.size("items")), F.struct(start.alias("held"), F.slice(F.array(start), 1, 0).alias("settled")), _meet)
         met = materialize(left.groupBy("source", "group", "groups").agg(items.alias("items")).select("source", "group", "groups", met.alias("met")))
-        done.append(met.select("source", F.inline("met.settled")).select(*columns))
+        done.append(met.select("source", F.inline("met.settled")))
         level += 1
         left = met.select("source", "met.held.*", F.floor(F.col("group") / fan_in).alias("group"), F.ceil(F.col("groups") / fan_in).alias("groups"))
         if met.where("groups > 1").isEmpty():
-            return reduce(DataFrame.unionByName, done, left.select(*columns))
+            return reduce(DataFrame.unionByName, done, left.drop("group", "groups"))
 
 
 def mixture(docs: DataFrame, share: float = 1.5, weights: Sequence[int] = (5, 2, 1), most: int = 2, seed: int = 1) -> DataFrame:
