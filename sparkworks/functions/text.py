@@ -3,9 +3,14 @@ field extraction."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,8 +35,8 @@ def replace_pattern(text: str | Column, pattern: str, replacement: str) -> Colum
 
 def parsed_json(raw: str | Column) -> Column:
     """The record parsed as a variant; null when it is not one complete,
-    well-formed JSON document.  An object that repeats a key is ambiguous and
-    counts as malformed.
+    well-formed JSON document.  An object that repeats a key counts as
+    malformed, unless the session allows it (see :func:`with_parsed_json`).
 
     The parser stops after the first document, so the record also has to be
     valid as the only element of a list and as the value of a field: text
@@ -41,6 +46,25 @@ def parsed_json(raw: str | Column) -> Column:
     return F.when(alone[0] & alone[1], F.try_parse_json(c))
 
 
+@contextmanager
+def last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """JSON that is parsed in plans built meanwhile keeps the last value of a
+    repeated key; the session's own setting comes back afterwards."""
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
+def with_parsed_json(df: DataFrame, raw: str, name: str) -> DataFrame:
+    """``df`` with the variant ``name`` parsed from column ``raw``; a key
+    repeated within an object takes its last value."""
+    with last_of_repeated_keys(df.sparkSession):
+        return df.withColumn(name, parsed_json(raw))
+
+
 def json_string_field(raw: str | Column, field: str, parsed: Column | None = None) -> Column:
     """The decoded string held by top-level key ``field`` of a JSON object.
 
@@ -55,6 +79,13 @@ def json_string_field(raw: str | Column, field: str, parsed: Column | None = Non
     return F.when(is_object & is_string, F.try_variant_get(v, path, "string"))
 
 
+def json_integer(parsed: Column, path: str) -> Column:
+    """The integer at ``path`` of a parsed record; null where there is none,
+    or a number with a fraction, or one beyond 64 bits."""
+    whole = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == F.lit("BIGINT")
+    return F.when(whole, F.try_variant_get(parsed, path, "bigint"))
+
+
 def contains_any(text: str | Column, keywords: list[str]) -> Column:
     """True when the lower-cased text contains any lower-cased keyword."""
     lowered = F.lower(_col(text))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkworks.functions.numbers import seconds_between
-from sparkworks.functions.text import contains_any, json_string_field, parsed_json
+from sparkworks.functions.text import contains_any, json_string_field, last_of_repeated_keys, with_parsed_json
 from sparkworks.functions.tokens import tokens
 from sparkworks.session import path_exists
 from sparkworks.sources import files
@@ -86,7 +86,7 @@ def time_bucket_start(ts: str | Column, seconds: int) -> Column:
 
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """Posts that are one JSON object with a string text, with that text."""
-    parsed = posts.withColumn("_v", parsed_json("raw"))
+    parsed = with_parsed_json(posts, "raw", "_v")
     return (parsed.withColumn("text", json_string_field("raw", "text", F.col("_v"))).drop("_v")
             .where(F.col("text").isNotNull()))
 
@@ -103,7 +103,7 @@ def keyword_word_counts(posts: DataFrame, keywords=DEFAULT_KEYWORDS, seconds: in
 def hashtag_counts(posts: DataFrame, seconds: int = 3) -> DataFrame:
     """Hashtags of accepted posts per ``seconds``-wide bucket of arrival time,
     compared exactly.  List entries without a string text are skipped."""
-    parsed = posts.withColumn("_v", parsed_json("raw")).where(json_string_field("raw", "text", F.col("_v")).isNotNull())
+    parsed = with_parsed_json(posts, "raw", "_v").where(json_string_field("raw", "text", F.col("_v")).isNotNull())
     entries = F.try_variant_get("_v", "$.entities.hashtags", "array<variant>")
     return (parsed.select(time_bucket_start("received_at", seconds).alias("batch_start"), F.explode(entries).alias("entry"))
             .select("batch_start", json_string_field("entry", "text", F.col("entry")).alias("hashtag"))
@@ -217,8 +217,9 @@ def archive_posts(spark: SparkSession, folder: str, archive: str, checkpoint: st
     archive exactly-once across restarts.  Returns the archive's
     ``seq, raw``."""
     accepted = accepted_posts(folder_posts(spark, folder)).select("seq", "received_at", "raw")
-    query = (accepted.writeStream.format("parquet").option("path", archive)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with last_of_repeated_keys(spark):  # a stream keeps the settings that it started with
+        query = (accepted.writeStream.format("parquet").option("path", archive)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
     finally:
