@@ -30,3 +30,13 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds from one ``timestamp_ntz`` to another as a decimal, the same in
     every session time zone."""
     return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+
+
+def stated_time(text: str | Column) -> Column:
+    """A time such as ``Sat Feb 17 00:23:41 +0000 2024`` as a
+    ``timestamp_ntz`` in UTC, whatever the session's time zone; null where the
+    text is no such time."""
+    without_day = F.regexp_extract(_col(text), r"^[A-Za-z]{3} (.*)$", 1)
+    micros = F.unix_micros(F.try_to_timestamp(without_day, F.lit("MMM d HH:mm:ss Z yyyy")))
+    none = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, (micros / 1000000).cast("decimal(18,6)"))

@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 BLOCK_CELLS = 1_000
 
 
-def sparse_matmul(a: DataFrame, b: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """``C[i, k] = sum_j A[i, j] * B[j, k]`` over cells ``(i, j, v)``.
-
-    Missing cells are 0 and there are no size limits.  The product is one
-    join on the inner index followed by a partially aggregated sum per
-    output cell, in double precision; cells whose sum is exactly 0 are
-    dropped.
+def meeting_cells(a: DataFrame, b: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``i, k, av, bv`` for all cells ``A[i, j]`` and ``B[j, k]`` that share an
+    inner index ``j``.
 
     The cells of an inner index are cut into blocks of about ``block_cells``
     on both sides, and each pair of blocks is a join key of its own.  A dense
@@ -34,7 +30,17 @@ def sparse_matmul(a: DataFrame, b: DataFrame, block_cells: int = BLOCK_CELLS) ->
                 .drop("a_blocks", "b_blocks"))
 
     return (dealt(left, "a_block", "b_block", "i").join(dealt(right, "b_block", "a_block", "k"), ["j", "a_block", "b_block"])
-            .groupBy("i", "k").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
+            .select("i", "k", "av", "bv"))
+
+
+def sparse_matmul(a: DataFrame, b: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``C[i, k] = sum_j A[i, j] * B[j, k]`` over cells ``(i, j, v)``.
+
+    Missing cells are 0 and there are no size limits.  The product is one
+    join on the inner index followed by a partially aggregated sum per
+    output cell, in double precision; cells whose sum is exactly 0 are
+    dropped.  Dense inner indexes are spread over many tasks."""
+    return (meeting_cells(a, b, block_cells).groupBy("i", "k").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
             .where(F.col("v") != 0.0))
 
 

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.keyed import upsert_by_key
-from sparkworks.session import materialize
+from sparkworks.operators.hierarchy import totals_below
+from sparkworks.operators.keyed import record_versions, upsert_by_key
+from sparkworks.session import fresh_path, materialize
 from sparkworks.sources.tables import read_table
 
 KEY = ["employee_id"]
@@ -93,3 +94,50 @@ MANAGER_NAMES_SQL = f"""
 SELECT e.employee_id, e.lastname, e.managerid, m.lastname AS manager_lastname, m.jobtitle AS manager_title
 FROM {_KEYED_SQL} e JOIN {_KEYED_SQL} m ON e.managerid = m.employee_id
 """
+
+
+def manager_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct reports, headcount and payroll under each manager, over all
+    levels; managers who report to each other in a loop are all above each
+    other."""
+    staff = employees(spark, base_dir).select(F.col("employee_id").alias("id"), F.col("managerid").alias("parent"), F.col("salary").alias("value"))
+    return totals_below(staff).select(F.col("id").alias("employee_id"), "direct", "total", F.col("value_below").alias("payroll"))
+
+
+MANAGER_ROLLUP_SQL = f"""
+WITH RECURSIVE k AS (SELECT employee_id, managerid, salary FROM {_KEYED_SQL}),
+above(e, m) AS (
+  SELECT employee_id, managerid FROM k
+  UNION
+  SELECT above.e, k.managerid FROM above JOIN k ON above.m = k.employee_id)
+SELECT m.employee_id, count(DISTINCT CASE WHEN e.managerid = m.employee_id THEN e.employee_id END)::BIGINT AS direct,
+       count(*)::BIGINT AS total, sum(e.salary)::BIGINT AS payroll
+FROM above JOIN k m ON above.m = m.employee_id JOIN k e ON above.e = e.employee_id
+WHERE above.e <> above.m GROUP BY m.employee_id
+"""
+
+
+def history(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Every version of each employee's record across the loads, written as a
+    table to ``output`` and read back."""
+    output = output or fresh_path(spark, "employee_history")
+    versions = record_versions(read_table(spark, base_dir, "employee_loads"), "employee_id", VERSION)
+    for old, new in (("load_file", "file"), ("line_no", "line")):
+        versions = versions.withColumnsRenamed({f"from_{old}": f"from_{new}", f"to_{old}": f"to_{new}"})
+    columns = ["employee_id", "version", "from_file", "from_line", "to_file", "to_line"]
+    versions.select(*columns, *[c for c in versions.columns if c not in columns]).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
+HISTORY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS n, lag((department, lastname, year_with_company, hiredate, jobtitle, salary, managerid, subordinates, address)) OVER w AS before
+  FROM employee_loads WINDOW w AS (PARTITION BY employee_id ORDER BY load_file, line_no)),
+o AS (
+  SELECT *, row_number() OVER w AS version, lead(load_file) OVER w AS to_file, lead(line_no) OVER w AS to_line FROM r
+  WHERE n = 1 OR (department, lastname, year_with_company, hiredate, jobtitle, salary, managerid, subordinates, address) IS DISTINCT FROM before
+  WINDOW w AS (PARTITION BY employee_id ORDER BY load_file, line_no))
+SELECT employee_id, version::INT AS version, load_file AS from_file, line_no AS from_line, to_file, to_line,
+       department, lastname, year_with_company, hiredate, jobtitle, salary, managerid, subordinates, address
+FROM o
+"""

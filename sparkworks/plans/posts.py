@@ -1,17 +1,17 @@
-"""Jobs over the raw ``posts`` records: extracting post text and rewriting
-links."""
+"""Jobs over the raw ``posts`` records: extracting post text, rewriting
+links and loading a typed table of posts."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.text import json_string_field, parsed_json, replace_literal
+from sparkworks.functions.numbers import stated_time
+from sparkworks.functions.text import json_integer, json_string_field, replace_literal, with_parsed_json
+from sparkworks.session import fresh_path, materialize
 from sparkworks.sources.tables import read_table
 
 
-
 def post_texts_of(posts: DataFrame, metrics_name: str | None = None) -> DataFrame:
     """``seq, text`` for every record that is one complete JSON object with a
     string ``text``; everything else is skipped.
@@ -20,7 +20,7 @@ def post_texts_of(posts: DataFrame, metrics_name: str | None = None) -> DataFram
     records without a string text are published as named observed metrics
     while the job runs (no extra pass); query listeners receive them."""
     # Parse once; the later projection reuses the variant.
-    parsed = posts.select("seq", parsed_json("raw").alias("_v"))
+    parsed = with_parsed_json(posts, "raw", "_v").select("seq", "_v")
     extracted = parsed.select("seq", json_string_field("raw", "text", F.col("_v")).alias("text"),
                               F.col("_v").isNull().alias("_malformed"))
     if metrics_name is not None:
@@ -34,7 +34,7 @@ def post_texts_of(posts: DataFrame, metrics_name: str | None = None) -> DataFram
 def skipped_post_counts(posts: DataFrame) -> DataFrame:
     """One row: records read, malformed records (not one complete JSON
     document) and well-formed records without a string text."""
-    parsed = posts.select(parsed_json("raw").alias("_v"))
+    parsed = with_parsed_json(posts, "raw", "_v").select("_v")
     flags = parsed.select(F.col("_v").isNull().alias("malformed"),
                           json_string_field("raw", "text", F.col("_v")).isNull().alias("no_text"))
     return flags.agg(F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"),
@@ -61,3 +61,47 @@ WHERE json_valid(raw) AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.text')
 REPLACE_HTTP_LINKS_SQL = f"""
 SELECT seq, replace(text, 'http', 'link') AS text FROM ({POST_TEXTS_SQL})
 """
+
+
+def typed_posts(posts: DataFrame) -> DataFrame:
+    """``posts`` with the fields of each record: id, created_at (UTC),
+    user_id, lang, text and hashtags.
+
+    ``text`` and ``id`` are null where the record holds no string text or no
+    64-bit integer id, and in malformed records.  Other fields are null where
+    they are missing or of another type; a post without hashtags has []."""
+    parsed = with_parsed_json(posts, "raw", "_v")
+    v = F.col("_v")
+    tags = F.transform(F.try_variant_get(v, "$.entities.hashtags", "array<variant>"), lambda entry: json_string_field(entry, "text", entry))
+    fields = {
+        "id": json_integer(v, "$.id"),
+        "created_at": stated_time(json_string_field("raw", "created_at", v)),
+        "user_id": json_integer(v, "$.user.id"),
+        "lang": json_string_field("raw", "lang", v),
+        "text": json_string_field("raw", "text", v),
+        "hashtags": F.coalesce(F.array_compact(tags), F.array().cast("array<string>")),
+    }
+    return parsed.select(*posts.columns, *[value.alias(name) for name, value in fields.items()])
+
+
+POST_FIELDS = ("created_at", "user_id", "lang", "text", "hashtags")
+
+
+def load_posts(posts: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write one typed row per post to ``table`` and every record that is no
+    post, unchanged, to ``quarantine``; returns the table.
+
+    Records with equal ids are deliveries of one post; the first of them by
+    ``seq`` gives the values.  Records are parsed once for both outputs."""
+    typed = materialize(typed_posts(posts.select("seq", "raw")).withColumn("raw", F.when(F.col("text").isNull() | F.col("id").isNull(), F.col("raw"))))
+    first = F.min_by(F.struct(*POST_FIELDS), "seq").alias("post")
+    accepted = typed.where("text is not null and id is not null")
+    (accepted.groupBy("id").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n_deliveries"), first)
+     .select("id", "first_seq", "n_deliveries", "post.*").write.mode("errorifexists").parquet(table))
+    typed.where("text is null or id is null").select("seq", "raw").write.mode("errorifexists").parquet(quarantine)
+    return posts.sparkSession.read.parquet(table)
+
+
+def post_table(spark: SparkSession, base_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The typed table of all posts, bad records set aside."""
+    return load_posts(read_table(spark, base_dir, "posts"), table or fresh_path(spark, "posts"), quarantine or fresh_path(spark, "rejected_posts"))

@@ -4,15 +4,16 @@ index, first sentences and per-line tokens."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import first_sentence
+from sparkworks.functions.tokens import tokens
 from sparkworks.operators import text as textops
 from sparkworks.operators.ordering import with_position
 from sparkworks.sources import catalog, files
 from sparkworks.sources.tables import read_table
-from sparkworks.session import fresh_name, fresh_path
+from sparkworks.session import fresh_name, fresh_path, materialize
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,3 +154,25 @@ SELECT file_name, line_no, (i - 1)::INTEGER AS idx, toks[i] AS token
 FROM (SELECT file_name, line_no, regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks FROM text_lines),
      LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS i)
 """
+
+
+def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that weigh most: their occurrences there
+    times the logarithm of all files over the files that hold the word."""
+    lines = _lines(spark, base_dir)
+    n_files = lines.select(F.count_distinct("file_name").alias("n")).scalar()
+    words = lines.select("file_name", F.explode(tokens("value")).alias("word")).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = materialize(words)
+    holders = words.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weighed = words.join(holders, "word").withColumn("weight", F.round(F.col("n") * F.log(n_files / F.col("files")), 6))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("weight"), "word"))
+    return weighed.withColumn("rank", rank).where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "weight")
+
+
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines),
+c AS (SELECT file_name, word, count(*)::BIGINT AS n FROM w GROUP BY file_name, word),
+s AS (SELECT *, round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS weight FROM c)
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY weight DESC, word))::INT AS rank, word, n, weight
+FROM s QUALIFY rank <= 10
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.numbers import seconds_between, whole_number
 from sparkworks.operators import relational as rel
 from sparkworks.operators.ordering import with_position
+from sparkworks.operators.timeline import last_before, running_extremes
 from sparkworks.session import fresh_name, fresh_path
 from sparkworks.sources import catalog
 from sparkworks.sources.tables import read_table
@@ -227,3 +228,56 @@ STATION_DAILY_TRIPS_SQL = """
 SELECT start_terminal, day, count(*)::BIGINT AS n
 FROM (SELECT DISTINCT trip_id, start_terminal, start_date::DATE AS day FROM trips) GROUP BY start_terminal, day
 """
+
+
+def _single_trips(spark, base_dir) -> DataFrame:
+    """Each trip once; repeated rows of a trip are copies."""
+    return (_trips(spark, base_dir).select("trip_id", "start_terminal", "start_date", "end_terminal", "end_date")
+            .dropDuplicates(["trip_id"]))
+
+
+def station_bike_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How low and high each terminal's stock of bikes goes from 0 on, when it
+    is lowest for the first time, and where it ends."""
+    moves = F.array(F.struct(F.col("start_terminal").alias("key"), F.col("start_date").alias("at"), F.lit(-1).alias("change")),
+                    F.struct(F.col("end_terminal").alias("key"), F.col("end_date").alias("at"), F.lit(1).alias("change")))
+    return running_extremes(_single_trips(spark, base_dir).select(F.inline(moves))).withColumnRenamed("key", "id")
+
+
+STATION_BIKE_BALANCE_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+e AS (SELECT start_terminal AS id, start_date AS moment, -1 AS change FROM t UNION ALL SELECT end_terminal, end_date, 1 FROM t),
+m AS (SELECT id, moment, sum(change) AS change FROM e GROUP BY id, moment),
+l AS (SELECT id, moment, sum(change) OVER (PARTITION BY id ORDER BY moment) AS level, change FROM m)
+SELECT id, least(min(level), 0)::BIGINT AS low, greatest(max(level), 0)::BIGINT AS high,
+       CASE WHEN min(level) < 0 THEN arg_min(moment, (level, moment)) END AS low_at, sum(change)::BIGINT AS net
+FROM l GROUP BY id
+"""
+
+
+def trip_last_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each trip, the last other trip that ended at its start terminal
+    before it left; of several at once, the one with the smallest id."""
+    trips = _single_trips(spark, base_dir)
+    tie = -F.col("trip_id")
+    arrivals = trips.select(F.col("end_terminal").alias("key"), F.col("end_date").alias("at"), tie.alias("tie"), F.struct("trip_id", "end_date").alias("event"))
+    # A departure comes before all arrivals of its moment.
+    leaving = F.struct("trip_id", "start_terminal", "start_date", F.lit(False).alias("own"))
+    departures = trips.select(F.col("start_terminal").alias("key"), F.col("start_date").alias("at"), F.lit(-(1 << 63)).alias("tie"), leaving.alias("probe"))
+    # A trip recorded to end before it began can be its own last arrival; then the one before that counts.
+    backwards = (trips.where("start_terminal = end_terminal and end_date < start_date")
+                 .select(F.col("end_terminal").alias("key"), F.col("end_date").alias("at"), tie.alias("tie"), leaving.withField("own", F.lit(True)).alias("probe")))
+    found = last_before(departures.unionByName(backwards), arrivals)
+    probe, own = F.col("probe"), F.col("probe.own")
+    both = (found.groupBy(probe["trip_id"].alias("trip_id"), probe["start_terminal"].alias("start_terminal"), probe["start_date"].alias("start_date"))
+            .agg(F.max(F.when(~own, F.col("found"))).alias("last"), F.max(F.when(own, F.col("found"))).alias("before_own")))
+    arrival = F.when(F.col("last.trip_id") == F.col("trip_id"), F.col("before_own")).otherwise(F.col("last"))
+    return both.select("trip_id", "start_terminal", "start_date", arrival["trip_id"].alias("arrival_id"), arrival["end_date"].alias("arrived_at"))
+
+
+TRIP_LAST_ARRIVAL_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM trips)
+SELECT t.trip_id, t.start_terminal, t.start_date, arg_max(a.trip_id, (a.end_date, -a.trip_id)) AS arrival_id, max(a.end_date) AS arrived_at
+FROM t LEFT JOIN t a ON a.end_terminal = t.start_terminal AND a.end_date < t.start_date AND a.trip_id <> t.trip_id
+GROUP BY t.trip_id, t.start_terminal, t.start_date
+"""

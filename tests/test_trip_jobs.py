@@ -1,3 +1,5 @@
+from datetime import datetime, timedelta
+
 import pytest
 
 from sparkworks.plans import graph, trips
@@ -18,6 +20,8 @@ CASES = [
     (trips.trips_per_landmark, trips.TRIPS_PER_LANDMARK_SQL),
     (trips.append_station_rows, trips.APPEND_STATION_ROWS_SQL),
     (trips.station_daily_trips, trips.STATION_DAILY_TRIPS_SQL),
+    (trips.station_bike_balance, trips.STATION_BIKE_BALANCE_SQL),
+    (trips.trip_last_arrival, trips.TRIP_LAST_ARRIVAL_SQL),
     (graph.trip_graph_size, graph.TRIP_GRAPH_SIZE_SQL),
     (graph.collapsed_routes, graph.COLLAPSED_ROUTES_SQL),
     (graph.station_in_degrees, graph.STATION_IN_DEGREES_SQL),
@@ -41,3 +45,13 @@ CASES = [
 def test_trip_job_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     base = small_dir if which == "small" else odd_dir
     assert_same(job(spark, base), base, sql)
+
+
+def test_trips_that_end_before_they_start(spark, scratch):
+    """Trips made up for the test, some of which end where they started, but earlier."""
+    first = datetime(2024, 1, 1)
+    rows = [(i, i * 7 % 3, first + timedelta(hours=i * 5 % 11), i * 7 % 3 if i % 4 else 1, first + timedelta(hours=i * 3 % 8)) for i in range(60)]
+    df = spark.createDataFrame(rows, "trip_id long, start_terminal long, start_date timestamp_ntz, end_terminal long, end_date timestamp_ntz")
+    df.unionByName(df.limit(9)).coalesce(1).write.parquet(f"{scratch}/trips.parquet")
+    for job, sql in ((trips.trip_last_arrival, trips.TRIP_LAST_ARRIVAL_SQL), (trips.station_bike_balance, trips.STATION_BIKE_BALANCE_SQL)):
+        assert_same(job(spark, scratch), scratch, sql.replace("FROM trips", f"FROM '{scratch}/trips.parquet/*.parquet'"))
