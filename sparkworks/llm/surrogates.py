@@ -62,7 +62,11 @@ FEMALE_TITLES, MALE_TITLES, TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora".s
 #: Alphabets that letters keep to: by script, case and, in Latin, vowels apart so that names stay readable.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü",
              "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
-             "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
+             "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+             "ãåæçčćďđěęėğįıłńňñøőœõřšśşșťțůűųūýźżžßąăāēīōģķļņ", "ÃÅÆÇČĆĎĐĚĘĖĞĮİŁŃŇÑØŐŒÕŘŠŚŞȘŤȚŮŰŲŪÝŹŻŽĄĂĀĒĪŌĢĶĻŅ",
+             # Hebrew, Arabic, Devanagari, Thai, Hiragana, Katakana, Han and Hangul.
+             *("".join(map(chr, range(first, last + 1))) for first, last in (
+                 (0x5D0, 0x5EA), (0x627, 0x64A), (0x915, 0x939), (0xE01, 0xE2E), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))))
 PLACE = {c: (a, i) for a, letters in enumerate(ALPHABETS) for i, c in enumerate(letters)}
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
@@ -81,9 +85,10 @@ _PARTICLES = r"(?:(?:de\x20l[ao]s?|de|del|della|di|da|dos|das|du|van\x20de[nr]?|
 PARTICLES = frozenset("de la las los lo del della di da dos das du van den der von und zu bin ibn".split())
 _SURNAME = rf"(?:[DLOdl]['’])?{_CAPITAL}(?:[^\W\d_]{{2,}}|[^\W\d_a-zA-Z])(?:-[^\W\d_]+)?"
 _WORD = re.compile(r"[^\W\d_]+")
-_CAPITALISED = re.compile(rf"\b{_CAPITAL}[^\W\d_]+\b")
+#: A word that may mention a name again; after a German article it is a noun, as in "der Koch".
+_CAPITALISED = re.compile("".join(rf"(?<!\b{a}\x20)" for a in "der Der die Die das Das dem den des ein Ein eine Eine einen einem".split()) + rf"\b{_CAPITAL}[^\W\d_]+\b")
 ENTITIES = re.compile(rf"""
-    (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
+    (?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
   | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:\x20?[A-Z0-9]{{4}}){{3,7}}(?:\x20?[A-Z0-9]{{1,3}})?\b)
   | (?P<card>(?<![\w.])\d{{4}}(?:[\x20-]?\d{{4}}){{2}}[\x20-]?\d{{1,7}}(?!\w))
@@ -100,7 +105,7 @@ class Surrogates:
     """Stand-ins under one secret key."""
 
     def __init__(self, key: bytes):
-        self.key = key
+        self.key = hashlib.blake2b(key).digest()  # every byte of a long key counts
         self.replace = lru_cache(1 << 16)(self._replace)
 
     def _cipher(self, value: int, size: int, tweak: str, turns: Iterable[int]) -> int:
@@ -140,6 +145,16 @@ class Surrogates:
             if fits("".join(out)):
                 return "".join(out)
 
+    def same_format(self, text: str, tweak: str, fits: Callable[[str], bool] = lambda _: True) -> str:
+        """Another value, the same one however ``text`` is spaced and marked."""
+        changed = iter(self.same_shape("".join(c for c in text if c.isalnum()), tweak, fits))
+        return "".join(next(changed) if c.isalnum() else c for c in text)
+
+    def any_case(self, text: str, tweak: str) -> str:
+        """Another value, the same one whatever the case of ``text``."""
+        changed = self.same_shape("".join(c.lower() if len(c.lower()) == 1 else c for c in text), tweak)
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(text, changed, strict=True))
+
     def name(self, word: str) -> str:
         """A forename of the same gender, or a word of the same script and case."""
         for names in (FEMALE, MALE):
@@ -153,17 +168,17 @@ class Surrogates:
         if kind == "email":
             user, _, host = text.partition("@")
             *labels, top = host.split(".")  # people of one host stay together
-            return f"{self.same_shape(user, kind)}@{'.'.join([*(self.same_shape(x, 'host') for x in labels), top])}"
+            return f"{self.any_case(user, kind)}@{'.'.join([*(self.any_case(x, 'host') for x in labels), top])}"
         if kind == "ip":
             number = self.next_number(int.from_bytes(map(int, text.split("."))), 1 << 32, kind)
             return ".".join(map(str, number.to_bytes(4)))
         if kind == "card":
-            return self.same_shape(text, kind, lambda x: luhn(x) == luhn(text))
+            return self.same_format(text, kind, lambda x: luhn(x) == luhn(text))
         if kind == "iban":
-            return text[:2] + self.same_shape(text[2:], text[:2], lambda x: checked(text[:2] + x) == checked(text))
+            return text[:2] + self.same_format(text[2:], text[:2], lambda x: checked(text[:2] + x) == checked(text))
         country = re.match(r"\+\d{1,2}", text) if kind == "phone" else None
         start = country.end() if country else 0
-        return text[:start] + self.same_shape(text[start:], kind)
+        return text[:start] + self.same_format(text[start:], kind)
 
     def text(self, text: str) -> tuple[str, int]:
         """The text with stand-ins, and how many.
@@ -177,6 +192,9 @@ class Surrogates:
         def mention(m: re.Match) -> str:
             nonlocal count
             name = m[0] if m[0] in names else m[0][:-1] if m[0].endswith("s") and m[0][:-1] in names else ""
+            if not name and m[0].isupper() and m[0].capitalize() in names:
+                count += 1
+                return self.replace("name", m[0].capitalize()).upper()
             count += bool(name)
             return self.replace("name", name) + m[0][len(name):] if name else m[0]
 
@@ -231,7 +249,7 @@ def _replaced(docs: DataFrame, key: bytes, keep: tuple[str, ...]) -> DataFrame:
 def corpus_key() -> bytes:
     """The secret in the environment variable SURROGATE_KEY; without one, a
     public key that is fit for trials only."""
-    return os.environ.get("SURROGATE_KEY", "for trials only").encode()[:64]
+    return os.environ.get("SURROGATE_KEY", "for trials only").encode()
 
 
 def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -68,3 +69,35 @@ def test_documents(spark, odd_dir):
     assert out.where("n_replaced <=> doc_id").count() == docs.count()
     assert private_documents(spark, odd_dir).where("n_replaced > 0").count() > 20
     assert replace_personal_data(docs.limit(0), b"k").collect() == []
+
+
+def test_long_unbroken_texts_take_linear_time():
+    start = time.process_time()
+    for text in ("x" * 1_000_000, "a." * 500_000, "a-B" * 300_000, "1" * 500_000):
+        assert MADE_UP.text(text) == (text, 0)
+    assert time.process_time() - start < 60
+
+
+def test_formats_share_a_stand_in():
+    """Invented numbers and addresses."""
+    for forms in (("4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"), ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"),
+                  ("Jo.Doe@Example.com", "jo.doe@example.com"), ("(555) 010-4477", "555-010-4477")):
+        found = {"".join(c for c in MADE_UP.text(f"to {form} now")[0].lower() if c.isalnum()) for form in forms}
+        assert len(found) == 1 and found != {"".join(c for c in f"to {forms[0]} now".lower() if c.isalnum())}
+
+
+def test_names_in_any_script():
+    """Invented people."""
+    for name in ("王伟", "محمد علي", "김민준", "Łukasz Żak", "Peña"):
+        out, count = MADE_UP.text(f"Dr {name} came.")
+        assert count == 1 and not any(part in out for part in name.split()) and len(out) == len(f"Dr {name} came.")
+
+
+def test_nouns_after_an_article_stay():
+    """Invented people."""
+    out, _ = MADE_UP.text("Herr Koch kam. Der Koch kocht. HERR KOCH ging, Koch blieb.")
+    assert "Der Koch kocht" in out and "KOCH" not in out and "Koch blieb" not in out
+
+
+def test_long_keys_differ():
+    assert Surrogates(b"k" * 64 + b"1").text("Frau Schmidt")[0] != Surrogates(b"k" * 64 + b"2").text("Frau Schmidt")[0]
