@@ -167,3 +167,32 @@ def common_elements(a: str | Column, b: str | Column) -> Column:
     ca = F.col(a) if isinstance(a, str) else a
     cb = F.col(b) if isinstance(b, str) else b
     return F.array_sort(F.array_intersect(ca, cb))
+
+
+def association(rows: DataFrame, questions: list[str], outcome: str) -> DataFrame:
+    """How strongly each column of ``questions`` goes along with ``outcome``.
+
+    Returns question, n (rows with an answer), df, chi2 (Pearson's statistic
+    of answers by outcomes, uncorrected) and cramers_v, which runs from 0 to 1
+    and is null with fewer than two answers or outcomes.  A null outcome is an
+    outcome of its own; answers are compared exactly.
+
+    Rows are counted once into cells; the tables' margins come from those."""
+    answers = F.array(*[F.struct(F.lit(q).alias("question"), F.col(q).cast("string").alias("answer")) for q in questions])
+    cells = (rows.select(F.col(outcome).alias("outcome"), F.inline(answers))
+             .groupBy("question", "answer", "outcome").agg(F.count(F.lit(1)).alias("cell")).where("answer is not null"))
+    by_answer = cells.groupBy("question", "answer").agg(F.sum("cell").alias("row_total"), F.collect_list(F.struct("outcome", "cell")).alias("cells"))
+    by_outcome = (cells.groupBy("question", "outcome").agg(F.sum("cell").alias("column_total"))
+                  .select("question", F.col("outcome").alias("to"), "column_total"))
+    # Empty cells add nothing to the sum of cell^2 / (row total * column total), which is 1 + chi2 / n.
+    parts = (by_answer.select("question", "row_total", F.inline("cells")).join(by_outcome, ["question"]).where(F.col("outcome").eqNullSafe(F.col("to")))
+             .groupBy("question").agg(F.sum(F.col("cell") * F.col("cell") / (F.col("row_total") * F.col("column_total"))).alias("share")))
+    answered = by_answer.groupBy("question").agg(F.sum("row_total").alias("n"), F.count(F.lit(1)).alias("answers"))
+    outcomes = by_outcome.groupBy("question").agg(F.count(F.lit(1)).alias("outcomes"))
+    least = F.least("answers", "outcomes") - 1
+    names = rows.sparkSession.createDataFrame([(q,) for q in questions], "question string")
+    found = names.join(answered, "question", "left").join(outcomes, "question", "left").join(parts, "question", "left")
+    chi2 = F.when(least > 0, F.greatest(F.col("n") * (F.col("share") - 1), F.lit(0.0))).otherwise(0.0)
+    return found.select("question", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                        F.when(least > 0, (F.col("answers") - 1) * (F.col("outcomes") - 1)).otherwise(0).cast("long").alias("df"),
+                        chi2.alias("chi2"), F.when(least > 0, F.least(F.sqrt(chi2 / (F.col("n") * least)), F.lit(1.0))).alias("cramers_v"))

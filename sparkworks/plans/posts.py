@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.numbers import stated_time
 from sparkworks.functions.text import json_integer, json_string_field, replace_literal, with_parsed_json
+from sparkworks.operators.search import best_matches
 from sparkworks.session import fresh_path, materialize
 from sparkworks.sources.tables import read_table
 
@@ -105,3 +106,30 @@ def load_posts(posts: DataFrame, table: str, quarantine: str) -> DataFrame:
 def post_table(spark: SparkSession, base_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
     """The typed table of all posts, bad records set aside."""
     return load_posts(read_table(spark, base_dir, "posts"), table or fresh_path(spark, "posts"), quarantine or fresh_path(spark, "rejected_posts"))
+
+
+SEARCHES = ("spark streaming", "hadoop hive", "bigdata")
+
+
+def post_search(spark: SparkSession, base_dir: str, queries: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """The ten posts that best match each search phrase; each post is searched once, however often it was delivered."""
+    posts = typed_posts(read_table(spark, base_dir, "posts").select("seq", "raw")).where("text is not null and id is not null")
+    texts = materialize(posts.groupBy("id").agg(F.min_by("text", "seq").alias("text")))
+    return best_matches(texts, list(queries))
+
+
+POST_SEARCH_SQL = """
+WITH t AS (SELECT (raw->>'$.id')::BIGINT AS id, arg_min(raw->>'$.text', seq) AS text FROM posts
+           WHERE json_valid(raw) AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.text') = 'VARCHAR' AND json_type(raw, '$.id') IN ('UBIGINT', 'BIGINT')
+           GROUP BY 1),
+w AS (SELECT id, text, list_transform(regexp_extract_all(text, '[\\p{L}\\p{Nd}]+'), lambda x: lower(x)) AS words FROM t),
+a AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM w),
+q AS (SELECT unnest(['spark streaming', 'hadoop hive', 'bigdata']) AS query),
+p AS (SELECT query, unnest(string_split(query, ' ')) AS word FROM q),
+f AS (SELECT word, id, len(list_filter(words, lambda x: x = word)) AS f, len(words) AS l FROM w, (SELECT DISTINCT word FROM p) WHERE list_contains(words, word)),
+d AS (SELECT word, count(*) AS d FROM f GROUP BY word),
+s AS (SELECT query, id, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+      FROM p JOIN f USING (word) JOIN d USING (word), a GROUP BY query, id)
+SELECT query, (row_number() OVER (PARTITION BY query ORDER BY score DESC, id))::INT AS rank, id, score, text
+FROM s JOIN t USING (id) WHERE score > 0 QUALIFY rank <= 10
+"""

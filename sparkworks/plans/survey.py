@@ -117,3 +117,29 @@ def treatment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 TREATMENT_BY_COUNTRY_SQL = """
 SELECT country, treatment, count(*)::BIGINT AS n FROM survey_responses GROUP BY country, treatment
 """
+
+
+FACTORS = ("gender", "country", "state", "self_employed", "family_history", "work_interfere", "no_employees")
+
+
+def treatment_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each answer goes along with seeking treatment; a submission repeated in full counts once."""
+    return rel.association(_survey(spark, base_dir).distinct(), list(FACTORS), "treatment")
+
+
+TREATMENT_FACTORS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM survey_responses),
+a AS ({" UNION ALL ".join(f"SELECT '{q}' AS question, {q}::VARCHAR AS answer, treatment FROM s" for q in FACTORS)}),
+k AS (SELECT * FROM a WHERE answer IS NOT NULL),
+c AS (SELECT question, answer, treatment, count(*) AS o FROM k GROUP BY ALL),
+r AS (SELECT question, answer, count(*) AS r FROM k GROUP BY ALL),
+t AS (SELECT question, treatment, count(*) AS c FROM k GROUP BY ALL),
+g AS (SELECT question, count(*) AS n FROM k GROUP BY question),
+e AS (SELECT r.question, r * c / n AS e, coalesce(o, 0) AS o FROM r JOIN t USING (question) JOIN g USING (question)
+      LEFT JOIN c ON c.question = r.question AND c.answer = r.answer AND c.treatment IS NOT DISTINCT FROM t.treatment),
+x AS (SELECT question, sum((o - e) * (o - e) / e) AS chi2 FROM e GROUP BY question),
+d AS (SELECT question, (SELECT count(*) FROM r WHERE r.question = g.question) - 1 AS i, (SELECT count(*) FROM t WHERE t.question = g.question) - 1 AS j, n FROM g)
+SELECT question, n::BIGINT AS n, (i * j)::BIGINT AS df, CASE WHEN least(i, j) > 0 THEN chi2 ELSE 0 END AS chi2,
+       CASE WHEN least(i, j) > 0 THEN sqrt(chi2 / (n * least(i, j))) END AS cramers_v
+FROM d JOIN x USING (question)
+"""

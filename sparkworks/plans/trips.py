@@ -3,14 +3,17 @@ filters, derived columns, orderings, SQL over views and catalog appends."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.numbers import seconds_between, whole_number
 from sparkworks.operators import relational as rel
+from sparkworks.operators.forecast import weekly_forecast
 from sparkworks.operators.ordering import with_position
 from sparkworks.operators.timeline import last_before, running_extremes
-from sparkworks.session import fresh_name, fresh_path
+from sparkworks.session import fresh_name, fresh_path, materialize
 from sparkworks.sources import catalog
 from sparkworks.sources.tables import read_table
 
@@ -281,3 +284,13 @@ SELECT t.trip_id, t.start_terminal, t.start_date, arg_max(a.trip_id, (a.end_date
 FROM t LEFT JOIN t a ON a.end_terminal = t.start_terminal AND a.end_date < t.start_date AND a.trip_id <> t.trip_id
 GROUP BY t.trip_id, t.start_terminal, t.start_date
 """
+
+
+def station_demand_forecast(spark: SparkSession, base_dir: str, from_day: date | None = None) -> DataFrame:
+    """Departures of each terminal on each of four weeks, forecast from all
+    earlier days, beside the real ones.  By default these are the last weeks."""
+    daily = materialize(station_daily_trips(spark, base_dir).where("day is not null"))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    if last is None:
+        return daily.select("start_terminal", "day", F.lit(0.0).alias("forecast"), "n")
+    return weekly_forecast(daily, "start_terminal", first, from_day or last - timedelta(27))

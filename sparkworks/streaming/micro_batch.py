@@ -117,26 +117,21 @@ def _trigger(interval: str | None) -> dict:
     return {"availableNow": True} if interval is None else {"processingTime": interval}
 
 
-def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str,
-                  checkpoint: str, interval: str | None = None, name: str | None = None) -> None:
-    """Apply ``transform`` to every micro-batch and write its result to
-    ``<output>/batch_id=<id>``.
+def write_once(result: Callable[[], DataFrame], target: str) -> None:
+    """Write ``result`` to ``target`` unless an earlier try committed it
+    (``_SUCCESS`` present); output that was left uncommitted is replaced."""
+    if not path_exists(f"{target}/_SUCCESS"):
+        result().write.mode("overwrite" if path_exists(target) else "errorifexists").parquet(target)
 
-    A batch replayed after a restart is skipped when its output was already
-    committed (``_SUCCESS`` present); output that this stream left
-    uncommitted for that batch is replaced.  Either way each batch appears
-    once.
+
+def run_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                interval: str | None = None, name: str | None = None) -> None:
+    """Pass every micro-batch and its id to ``sink`` until the available
+    input is done.
 
     With ``interval=None`` the stream processes what is available and
     stops; otherwise it runs on a fixed processing-time trigger until all
     available input is done, then stops."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        target = f"{output}/batch_id={batch_id}"
-        if path_exists(f"{target}/_SUCCESS"):
-            return
-        mode = "overwrite" if path_exists(target) else "errorifexists"
-        transform(batch).write.mode(mode).parquet(target)
-
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**_trigger(interval))
     if name:
         writer = writer.queryName(name)
@@ -152,6 +147,15 @@ def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
         raise query.exception()
 
 
+def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str,
+                  checkpoint: str, interval: str | None = None, name: str | None = None) -> None:
+    """Apply ``transform`` to every micro-batch and write its result to
+    ``<output>/batch_id=<id>``, once even where a restart replays the batch.
+    ``interval`` is that of :func:`run_batches`."""
+    run_batches(stream, lambda batch, batch_id: write_once(lambda: transform(batch), f"{output}/batch_id={batch_id}"),
+                checkpoint, interval, name)
+
+
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
     """All per-batch results written by :func:`run_per_batch`, with
     ``batch_id``."""
