@@ -30,6 +30,8 @@ from sparkworks.sources.tables import read_table
 
 #: How the vocabulary's training text was split: contractions, letters, digits, marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts that stand for one id wherever they occur.
+SPECIAL = {"<|endoftext|>": 50256}
 #: White space long enough to exhaust the splitter's stack.
 LONG_SPACE = re.compile("[\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]{10000,}")
 
@@ -42,7 +44,13 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a text; names of special tokens in it are ordinary text."""
+        """Ids of a text; a special token in it has its own id and parts the text around it."""
+        ids: list[int] = []
+        for part in re.split(f"({'|'.join(map(re.escape, SPECIAL))})", text):
+            ids += [SPECIAL[part]] if part in SPECIAL else self._ordinary(part)
+        return ids
+
+    def _ordinary(self, text: str) -> list[int]:
         ids, at = [], 0
         for space in LONG_SPACE.finditer(text):
             # Before a word, the last space is split off to lead it.

@@ -14,7 +14,6 @@ from sparkworks.llm.packing import default_vocabulary, pack_sequences, packed_do
 def encode():
     """The same vocabulary in another library, as the reference."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -36,7 +35,7 @@ def test_pieces_join_to_the_texts_again(spark, encode):
     draw = random.Random(1)
     parts = ["word", " don't", " 12", "\n", "\n\n ", "   ", "é", "日本", "<|endoftext|>", "!?", "\t", " x"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.choice([0, 1, 30, 900]))) for _ in range(120)]
-    texts += [None, "", " " * 30_000, "a" + "\n " * 20_000 + "b", "x" + " " * 12_000, "　" * 11_000 + "y", texts[3], texts[3]]
+    texts += [None, "", " " * 30_000, " " * 12_000 + "<|endoftext|>" + " " * 11_000 + "a", "a" + "\n " * 20_000 + "b", "x" + " " * 12_000, "　" * 11_000 + "y", texts[3], texts[3]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     rows = pack_sequences(docs, default_vocabulary(), 64).collect()
     check_sequences(rows, 64)
