@@ -4,8 +4,9 @@ A multinomial logistic regression over hashed word n-grams tells licence
 families from ordinary paragraphs.  It learns from notices built around the
 licences' names and opening sentences, and from a bounded sample of
 paragraphs of the corpus.  Its threshold for "no known licence" is set on
-held-out ordinary paragraphs.  It judges the places that repeat enough of one
-of the families' templates, also where line breaks wrap them.
+held-out ordinary paragraphs.  It reads every paragraph in windows of a few
+words; where it predicts a licence, the wording must also repeat enough of a
+template of that family, however line breaks wrap it.
 """
 
 from __future__ import annotations
@@ -52,8 +53,12 @@ SAMPLE = 4000
 FALSE_ALARMS = 0.01
 #: Share of a template's word pairs that a notice has to repeat, close together.
 OVERLAP = 0.8
-#: Words on either side of a repeated template that the classifier reads with it.
-AROUND = 8
+#: Words that the classifier reads at a time; a short window for names within ordinary sentences.
+WINDOWS = (8, 24)
+#: Words whose windows are scored together.
+CHUNK = 1 << 16
+#: Runs of up to 60 words of one line, of which the sample of ordinary text is made.
+PIECE = r"(?:\S{1,99}[^\S\n]*){1,60}"
 #: Last bytes of a sentence: . ! ? : ; and the full-width stop, exclamation and question marks.
 STOPS = np.array([*b".!?:;", *(int.from_bytes(c.encode()) for c in "。！？")])
 UNQUOTED = W.NOT_SPACE & ~W.byte_set("\"')]*/#")
@@ -108,47 +113,65 @@ def _features(texts: list[str]) -> list:
 
 @dataclass
 class Classifier:
-    weights: np.ndarray  # features x families
+    weights: np.ndarray  # features x families, less those of no licence
     bias: np.ndarray
     least: float         # log odds against no licence that a notice needs
 
-    def odds(self, runs: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
-        """Log odds of each family against none, by paragraph."""
-        order = np.argsort(runs, kind="stable")
-        borders = np.concatenate([[0], np.cumsum(np.bincount(runs, minlength=count))])
-        total = np.zeros((len(runs) + 1, len(self.bias)))
-        np.cumsum(self.weights[grams[order]], axis=0, out=total[1:])
-        scores = np.diff(total[borders], axis=0) + self.bias
-        return scores - scores[:, :1]
+    def odds(self, hashes: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Log odds of each family but the first against none: for each word,
+        the most likely window that begins there and stays in its block."""
+        n = len(hashes)
+        total = np.zeros((n + 1, len(self.bias) - 1))
+        for size in range(1, min(GRAM, n) + 1):
+            inside = block[:n - size + 1] == block[size - 1:]
+            grams = (W.gram_hashes(hashes, size) % np.uint64(FEATURES)).astype(np.int64)
+            total[1:n - size + 2][inside] += self.weights[grams[inside], 1:]
+        np.cumsum(total, axis=0, out=total)
+        at, end = np.arange(n), np.searchsorted(block, block, "right")
+        return np.maximum.reduce([total[np.minimum(at + size, end)] - total[at] for size in WINDOWS]) + self.bias[1:]
+
+    def predicted(self, hashes: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Which words lie in a window that speaks of some licence."""
+        marks, width = np.zeros(len(hashes) + 1, np.int64), max(WINDOWS)
+        for a in range(0, len(hashes), CHUNK):
+            b = a + CHUNK + width
+            hits = a + np.flatnonzero((self.odds(hashes[a:b], block[a:b])[:CHUNK] > self.least).any(1))
+            np.add.at(marks, hits, 1)
+            np.add.at(marks, np.minimum(hits + width, len(hashes)), -1)
+        return np.cumsum(marks[:-1]) > 0
 
 
 def train(docs: DataFrame) -> Classifier:
     """Fit on notices and on paragraphs of a sample of ``docs``.
 
-    The sample holds the texts with the smallest hashes, so it is the same in
-    every run.  Paragraphs that speak of licences or repeat a template stay
+    It holds pieces of the whole texts with the smallest hashes, so it is the
+    same in every run.  Pieces that speak of licences or repeat a template stay
     out of it."""
     spark = docs.sparkSession
     hashed = docs.where("text is not null").select(F.xxhash64("text").alias("hash"), "text")
     smallest = spark.createDataFrame(hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE // 4).collect(), "hash long")
-    sample = hashed.join(F.broadcast(smallest), "hash").groupBy("hash").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
-    texts = [r.text for r in sample.orderBy("hash").collect()]
+    pieces = hashed.join(F.broadcast(smallest), "hash").select(F.explode(F.regexp_extract_all("text", F.lit(PIECE), 0)).alias("piece")).distinct()
+    texts = [r.piece for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(2 * SAMPLE).collect()]
     templates = Templates()
-    usual = [x for t in texts for x in t.split("\n") if x.strip() and "licen" not in x.lower() and not templates.match(x)]
-    plain = [usual[i] for i in np.random.default_rng(0).permutation(len(usual))[:SAMPLE * 3 // 2]] or ["no text"]
+    plain = [t for t in texts if "licen" not in t.lower() and not templates.match(t)][:SAMPLE * 3 // 2] or ["no text"]
     kept, held = plain[:max(1, len(plain) * 2 // 3)], plain[len(plain) * 2 // 3:]
     notices = [(k, f"{lead} {t}{version}{tail}") for k, f in enumerate(FAMILIES) for t in TEMPLATES.get(f, ()) for n, lead in enumerate(LEADS)
                for version in (VERSIONS[n % len(VERSIONS)], VERSIONS[(n + 3) % len(VERSIONS)]) for tail in ("", ". " + " ".join(kept[len(t) % len(kept)].split()[:12]))]
     rows = [*zip([float(k) for k, _ in notices], _features([t for _, t in notices]), strict=True), *((0.0, v) for v in _features(kept))]
     model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(2))
-    fitted = Classifier(model.coefficientMatrix.toArray().T.astype(np.float32), model.interceptVector.toArray(), 0.0)
-    words = [v.indices for v in _features(held)]
-    if words:
-        odds = fitted.odds(np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words).astype(np.int64), len(words))
-        fitted.least = max(0.0, float(np.quantile(odds[:, 1:].max(1), 1 - FALSE_ALARMS)))
+    weights, bias = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
+    fitted = Classifier((weights - weights[:, :1]).astype(np.float32), bias - bias[0], 0.0)
+    highest = [odds.max() for t in held if len(odds := fitted.odds(h := _hashes(t), np.zeros(len(h), np.int64)))]
+    if highest:
+        fitted.least = max(0.0, float(np.quantile(highest, 1 - FALSE_ALARMS)))
     return fitted
 
 
+def _hashes(text: str) -> np.ndarray:
+    raw = text.encode()
+    return W.find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), W.ALNUM, fold=True).hashes()
+
+
 class Templates:
     """Word pairs of all templates, in one sorted table."""
 
@@ -162,8 +185,7 @@ class Templates:
 
     @staticmethod
     def _pairs(text: str) -> np.ndarray:
-        raw = text.encode()
-        return W.gram_hashes(W.find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), W.ALNUM, fold=True).hashes(), 2)
+        return W.gram_hashes(_hashes(text), 2)
 
     def match(self, text: str) -> bool:
         """Whether a text repeats half of any template."""
@@ -206,27 +228,29 @@ def find_licences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataF
             words, begin, gap, new = lines(data, offsets)
             hashes, found = words.hashes(), [[] for _ in range(rows.num_rows)]
             block = np.repeat(np.cumsum(gap), np.diff(np.append(begin, len(hashes))))
-            notices: list[list] = []  # first word, end, families of the templates repeated there
-            for first, end, family in templates.places(hashes, block):
+            near = np.flatnonzero(model.value.predicted(hashes, block))
+            # Each run of predicted words is compared with the templates by itself.
+            runs = np.cumsum(np.diff(near, prepend=-2) > 1) + block[near]
+            line_ends = np.append(begin, len(hashes))
+            notices: list[list] = []  # first word, end, and log odds by family
+            for first, end, family in templates.places(hashes[near], runs):
+                first, end = int(near[first]), int(near[end - 1]) + 1
+                low = max(first - max(WINDOWS), 0)
+                odds = float(model.value.odds(hashes[low:end + max(WINDOWS)], block[low:end + max(WINDOWS)])[:first - low + 1, family - 1].max())
+                if odds <= model.value.least:
+                    continue
                 if notices and first < notices[-1][1]:
                     notices[-1][1] = max(notices[-1][1], end)
-                    notices[-1][2].add(family)
+                    notices[-1][2][family] = max(odds, notices[-1][2].get(family, odds))
                 else:
-                    notices.append([first, end, {family}])
-            if notices:
-                first, end = (np.array([n[i] for n in notices]) for i in (0, 1))
-                low, high = np.searchsorted(block, block[first]), np.searchsorted(block, block[first], "right")
-                odds = model.value.odds(*_grams(words, hashes, np.maximum(first - AROUND, low), np.minimum(end + AROUND, high)), len(notices))
-                text = np.searchsorted(words.first, first, "right") - 1
-                line, after = np.searchsorted(begin, first, "right") - 1, np.searchsorted(begin, end)
-                ends = np.append(begin, len(hashes))
-                for i, (_, _, families) in enumerate(notices):
-                    best = max(families, key=lambda f: odds[i, f])
-                    if odds[i, best] > model.value.least:
-                        base, held = int(words.first[text[i]]), found[text[i]]
-                        notice = {"family": FAMILIES[best], "first": int(begin[line[i]]) - base, "end": int(ends[after[i]]) - base, "log_odds": float(odds[i, best])}
-                        if not any(h["family"] == notice["family"] and h["end"] > notice["first"] for h in held):
-                            held.append(notice)
+                    notices.append([first, end, {family: odds}])
+            for first, end, families in notices:
+                best, text = max(families, key=families.get), int(np.searchsorted(words.first, first, "right")) - 1
+                base, held = int(words.first[text]), found[text]
+                line, after = int(np.searchsorted(begin, first, "right")) - 1, int(np.searchsorted(begin, end))
+                notice = {"family": FAMILIES[best], "first": int(begin[line]) - base, "end": int(line_ends[after]) - base, "log_odds": families[best]}
+                if not any(h["family"] == notice["family"] and h["end"] > notice["first"] for h in held):
+                    held.append(notice)
             return np.bincount(np.searchsorted(words.first, begin[new], "right") - 1, minlength=rows.num_rows), found
 
         return compute
