@@ -29,8 +29,17 @@ INDEPENDENT = 30
 #: Pages of a wider level that weigh as much as a host's own.
 SMOOTHING = 5.0
 
-HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-DECLARED = re.compile(r"(?is)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b")
+#: Scripts, styles, comments and tags; one that is never closed hides the rest of the page, as in a browser.
+HIDDEN = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
+ROOT = re.compile(r"(?i)<html\b([^>]*)")
+DECLARED = re.compile(r"(?i)\slang\s*=\s*[\"']?([a-z]{2,3})\b")
+
+
+def declared_language(page: str) -> str | None:
+    """The language code that the page's root element states."""
+    root = ROOT.search(page)
+    found = root and DECLARED.search(root[1])
+    return found[1].lower() if found else None
 
 
 def trigram_table(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -65,7 +74,7 @@ def _text_evidence(pages: DataFrame, langs: list[str], shares: np.ndarray) -> Da
     def start():
         def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
             pages = [t or "" for t in rows.column("text").to_pylist()]
-            declared = [m[1].lower() if (m := DECLARED.search(p)) else None for p in pages]
+            declared = [declared_language(p) for p in pages]
             texts = pa.RecordBatch.from_arrays([pa.array([html.unescape(HIDDEN.sub(" ", p)) for p in pages], pa.string())], names=["text"])
             out = []
             for _, plain, borders in W.text_slices(texts):

@@ -1,6 +1,6 @@
 import pytest
 
-from sparkworks.llm.page_language import languages_of_pages, page_languages
+from sparkworks.llm.page_language import HIDDEN, declared_language, languages_of_pages, page_languages
 
 
 def test_pages_agree_with_their_path(spark, small_dir):
@@ -35,3 +35,15 @@ def test_empty_tables(made):
     pages, docs = made
     assert page_languages(pages.limit(0), docs).collect() == []
     assert {r.lang for r in page_languages(pages, docs.limit(0)).collect()} == {None}
+
+
+@pytest.mark.parametrize("piece", ["<script>", "<!--", "<", "<html ", "<style </style ", "<a"])
+def test_markup_that_is_never_closed_takes_linear_time(piece):
+    page = piece * (2_000_000 // len(piece))
+    assert len(HIDDEN.sub(" ", page)) <= len(page) and declared_language(page) is None
+
+
+def test_visible_text():
+    page = "<!-- a --><p class=x>b<br/>5 < 6</p><style>c</style><SCRIPT>d</script >e<!-- f"
+    assert HIDDEN.sub(" ", page).split() == ["b", "5", "<", "6", "e"]
+    assert declared_language("<!doctype html>\n<HTML class='a' lang = 'De-at'><p lang=fr>") == "de"
