@@ -80,10 +80,14 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The words at or above the lowest count that keeps them within FREQUENT."""
+    """The words at or above the lowest count that keeps them within FREQUENT.
+
+    Words seen once are always rare: their share of the text is what unseen
+    words can expect, so these have their part of it in a corpus of any size."""
     sizes = np.array(sorted(map(tuple, counts.groupBy("n").agg(F.count("*")).collect()), reverse=True), np.int64).reshape(-1, 2)
     enough = sizes[np.cumsum(sizes[:, 1]) < FREQUENT, 0]
     least = int(enough[-1]) if len(enough) else (int(sizes[0, 0]) + 1 if len(sizes) else 1)
+    least = max(least, 2)
     table = counts.where((F.col("n") >= least) | (F.col("word") == END)).orderBy("word").toArrow()
     words, times = (np.asarray(table[c].to_numpy(), np.int64) for c in ("word", "n"))
     if not len(words):
@@ -118,18 +122,21 @@ class Model:
 
 def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, move and emission counts of the texts' words by state, from the
-    forward and backward recursions over runs of RUN words."""
+    forward and backward recursions over runs of RUN words.  A run within a
+    text begins with the states' usual shares and counts as no start."""
     runs = -(-np.diff(first) // RUN)
     begin = np.repeat(first[:-1], runs) + RUN * (W.ranges(np.zeros(len(runs), np.int64), runs))
     length = np.minimum(begin + RUN, np.repeat(first[1:], runs)) - begin
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
+    opens = np.isin(begin, first)[:, None]
+    usual = np.linalg.matrix_power(model.move, 1 << 10)[0]
     active = [int(np.searchsorted(-length, -t, "left")) for t in range(RUN)]
     emit, move = model.emit.astype(np.float32), model.move.astype(np.float32)
     forward, seen, scales = [], [], []
     for t in range(int(length.max(initial=0))):
         seen.append(emit[ids[begin[:active[t]] + t]])
-        now = seen[t] * (forward[-1][:active[t]] @ move if t else model.start.astype(np.float32))
+        now = seen[t] * (forward[-1][:active[t]] @ move if t else np.where(opens, model.start, usual).astype(np.float32))
         scales.append(now.sum(1, keepdims=True))
         forward.append(now / scales[t])
     moves, emitted = np.zeros((STATES, STATES)), np.zeros((len(emit), STATES))
@@ -149,7 +156,7 @@ def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[n
         places, all_shares = np.concatenate(places), np.concatenate(shares)
         for state in range(STATES):
             emitted[:, state] = np.bincount(places, all_shares[:, state], len(emit))
-    return shares[-1].sum(0) if shares else np.zeros(STATES), moves, emitted
+    return (shares[-1] * opens).sum(0) if shares else np.zeros(STATES), moves, emitted
 
 
 def word_ids(docs: DataFrame, words: Broadcast[Vocabulary]) -> DataFrame:

@@ -57,6 +57,20 @@ def test_expected_counts_match_all_paths():
         assert np.allclose(got, want, atol=1e-4)
 
 
+def test_only_texts_begin(spark):
+    """A long text is one start, though it is walked in runs."""
+    m, ids = model(4), np.random.default_rng(0).integers(0, 4, 5 * hm.RUN + 3)
+    start, move, emit = hm.expected_counts(m, ids, np.array([0, len(ids)]))
+    assert np.isclose(start.sum(), 1, atol=1e-4) and np.isclose(emit.sum(), len(ids), rtol=1e-4) and np.isclose(move.sum(), len(ids) - 6, rtol=1e-4)
+
+
+def test_unseen_words_have_a_share_in_small_corpora(spark):
+    """Unseen words are likelier where the training texts hold more words seen once."""
+    common = [(i, "a b c d a b") for i in range(60)]
+    score = lambda rows: hm.score_texts(spark.createDataFrame([*rows, (-1, "zz")], "doc_id long, text string"), F.col("doc_id") == -1).where("doc_id = -1").first().score
+    assert score(common + [(100 + i, f"w{i} a") for i in range(40)]) > score(common)
+
+
 def base(docs):
     fold = lambda t: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]
     out = lambda d: d is not None and zlib.crc32(str(d).encode()) % 7 == 2
