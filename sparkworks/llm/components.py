@@ -10,7 +10,7 @@ from sparkworks.session import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) for every node in
-    ``edges`` (a, b: long).
+    ``edges`` (a, b: any type that can be ordered).
 
     Each round points every node's larger neighbours at its smallest one, then
     does the same for its smaller neighbours, until all edges form stars.

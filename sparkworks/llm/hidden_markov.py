@@ -260,7 +260,7 @@ def score_texts(docs: DataFrame, held: F.Column) -> DataFrame:
     keyed = W.keyed(docs, "doc_id", "held_out", "text")
     scored = W.map_texts(keyed, frequent, "n_tokens long, n_known long, n_rare long, logs double, forward double", ("row_key", "doc_id", "held_out"), limit=SLICE // 2)
     # Rare words are too many to share with every task: each looks its count up in a join.
-    rare = (keyed.select("row_key", "text").mapInArrow(rare_words, "word long, row_key long").join(counts, "word", "left")
+    rare = (keyed.select("row_key", "text").mapInArrow(rare_words, "word long, row_key binary").join(counts, "word", "left")
             .groupBy("row_key").agg(F.count("*").alias("found"), F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")))
     # Repeated rows share their key, so a row takes its part of the sums.
     part = F.col("n_rare") / F.col("found")

@@ -66,7 +66,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 for i, factor in enumerate(_FACTORS):
                     mixed = grams * factor
                     values[i] = np.minimum.reduceat(mixed, first[full])
-                    values[i + PERMUTATIONS] = np.maximum.reduceat(mixed, first[full])
+                    values[PERMUTATIONS + (i + 1) % PERMUTATIONS] = np.maximum.reduceat(mixed, first[full])
                 keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(full), 1)
                 for row in range(BAND_ROWS):  # a band's values come from different permutations
                     keys = W.mix(keys * np.uint64(31) + values[row * BANDS:(row + 1) * BANDS])
@@ -115,16 +115,37 @@ def confirmed_links(members: DataFrame) -> DataFrame:
     """Links (a, b) between the texts that share a place: place, node, text."""
     def compare(batches):
         for rows in W.whole_groups(batches, "place"):
-            places, nodes = rows.column("place").to_numpy(), rows.column("node").to_numpy()
+            places = rows.column("place").to_numpy()
             sets = []
             for _, data, offsets in W.text_slices(rows):
                 grams, first = shingle_sets(data, offsets)
                 sets += np.split(grams, first[1:-1])
             borders = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
-            links = [(nodes[a + x], nodes[a + y]) for a, b in zip(borders[:-1], borders[1:], strict=True) for x, y in linked(sets[a:b])]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+            links = [(a + x, a + y) for a, b in zip(borders[:-1], borders[1:], strict=True) for x, y in linked(sets[a:b])]
+            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array([x[i] for x in links], pa.int64())) for i in (0, 1)], names=["a", "b"])
 
-    return members.repartition("place").sortWithinPartitions("place").select("place", "node", "text").mapInArrow(compare, "a long, b long")
+    return members.repartition("place").sortWithinPartitions("place").select("place", "node", "text").mapInArrow(compare, "a binary, b binary")
+
+
+def meeting_places(classes: DataFrame) -> DataFrame:
+    """node and places: where a text is compared with the others of its
+    buckets, for classes of equal sets (node, n shingles, buckets)."""
+    in_bucket = classes.select("node", "n", F.explode("buckets").alias("bucket"))
+    buckets = in_bucket.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("n").alias("total")).where("members > 1")
+    # Copies meet in many buckets; buckets with the same members are compared once.
+    buckets = buckets.groupBy("members", "who", "total").agg(F.min("bucket").alias("bucket"))
+    blocks, own = F.ceil(F.col("total") / BLOCK_SHINGLES), F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own"))))
+    members = (in_bucket.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", own).withColumn("other", other)
+               .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
+    return members.groupBy("node").agg(F.collect_list("place").alias("places"))
+
+
+def texts_in_places(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """place, node and text; rows that repeat in ``docs`` come once."""
+    texts = W.keyed(docs, "text").withColumnRenamed("row_key", "node")
+    return texts.join(places, "node").dropDuplicates(["node"]).select(F.explode("places").alias("place"), "node", "text")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -138,18 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     full = stored.where("n_shingles > 0")
     classes = materialize(full.groupBy("set_a", "set_b").agg(
         F.min("row_key").alias("node"), F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.any_value("buckets").alias("buckets")))
-
-    in_bucket = classes.select("node", "n", F.explode("buckets").alias("bucket"))
-    buckets = in_bucket.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("n").alias("total")).where("members > 1")
-    # Copies meet in many buckets; buckets with the same members are compared once.
-    buckets = buckets.groupBy("members", "who", "total").agg(F.min("bucket").alias("bucket"))
-    blocks, own = F.ceil(F.col("total") / BLOCK_SHINGLES), F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own"))))
-    members = (in_bucket.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", own).withColumn("other", other)
-               .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
-    texts = W.keyed(docs, "text").withColumnRenamed("row_key", "node")
-    links = confirmed_links(members.join(texts, "node"))
+    links = confirmed_links(texts_in_places(docs, meeting_places(classes)))
 
     groups = materialize(connected_components(links))
     classes = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).select("set_a", "set_b", "component", "first_id")

@@ -60,11 +60,13 @@ def stretches(keyed: DataFrame, window: int) -> DataFrame:
                 columns = [anchors[new].astype(np.int64), W.run_hashes(hashes, begin, end).astype(np.int64), begin - words.first[text[new]], end - words.first[text[new]], again]
                 yield pa.RecordBatch.from_arrays([rows.column("row_key").take(pa.array(text[new])), *map(pa.array, columns)], names=["row_key", "anchor", "stretch", "first", "end", "again"])
 
-    return keyed.select("row_key", "text").mapInArrow(find, "row_key long, anchor long, stretch long, first long, end long, again boolean")
+    return keyed.select("row_key", "text").mapInArrow(find, "row_key binary, anchor long, stretch long, first long, end long, again boolean")
 
 
 def _cut_out(texts: DataFrame) -> DataFrame:
-    """The words of each wanted stretch: shard, stretch, n, own and text."""
+    """The words of each wanted stretch: shard, anchor, stretch, n, own and text."""
+    names = ["shard", "anchor", "stretch", "n", "own"]
+
     def cut(batches):
         for batch in batches:
             for rows, data, offsets in W.text_slices(batch):
@@ -75,13 +77,13 @@ def _cut_out(texts: DataFrame) -> DataFrame:
                 begin, end = (words.start[base + flat.field("first").to_numpy()], words.end[base + flat.field("end").to_numpy() - 1])
                 raw = data.tobytes()
                 text = pa.array([raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.string())
-                yield pa.RecordBatch.from_arrays([flat.field("shard"), flat.field("stretch"), flat.field("n"), flat.field("own"), text], names=["shard", "stretch", "n", "own", "text"])
+                yield pa.RecordBatch.from_arrays([*(flat.field(c) for c in names), text], names=[*names, "text"])
 
-    return texts.mapInArrow(cut, "shard long, stretch long, n long, own boolean, text string")
+    return texts.mapInArrow(cut, "shard long, anchor long, stretch long, n long, own boolean, text string")
 
 
 def search_shards(pieces: DataFrame, window: int) -> DataFrame:
-    """Repeated runs within each stretch: stretch, runs (first word and end, flat)."""
+    """Repeated runs within each stretch: anchor, stretch, begin (first word) and stop."""
     def search(batches):
         for rows in W.whole_groups(batches, "shard", SHARD_BYTES):
             (_, data, offsets), = W.text_slices(rows, limit=1 << 40)
@@ -115,9 +117,9 @@ def search_shards(pieces: DataFrame, window: int) -> DataFrame:
             begin = np.sort(np.concatenate([np.flatnonzero(change == 1), inner]))
             end = np.sort(np.concatenate([np.flatnonzero(change == -1), inner]))
             text = np.searchsorted(words.first, begin, "right") - 1
-            yield pa.RecordBatch.from_arrays([rows.column("stretch").take(pa.array(text)), pa.array(begin - words.first[text]), pa.array(end - words.first[text])], names=["stretch", "begin", "stop"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(text)) for c in ("anchor", "stretch")), pa.array(begin - words.first[text]), pa.array(end - words.first[text])], names=["anchor", "stretch", "begin", "stop"])
 
-    return pieces.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "stretch long, begin long, stop long")
+    return pieces.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "anchor long, stretch long, begin long, stop long")
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -138,12 +140,12 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     distinct = found.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "first", "end")).alias("at"))
     shards = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_STRETCHES).alias("shards"))
     dealt = (distinct.join(shards, "anchor").withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-             .select("at.row_key", F.struct("at.first", "at.end", "stretch", "n", F.xxhash64("anchor", "number").alias("shard"),
+             .select("at.row_key", F.struct("at.first", "at.end", "anchor", "stretch", "n", F.xxhash64("anchor", "number").alias("shard"),
                                             (F.pmod("stretch", "shards") == F.col("number")).alias("own")).alias("one")))
     wanted = dealt.groupBy("row_key").agg(F.collect_list("one").alias("wanted"))
     pieces = _cut_out(keyed.join(wanted, "row_key").dropDuplicates(["row_key"]).select("text", "wanted"))
     runs = search_shards(pieces, window)
-    return (found.join(runs, "stretch").groupBy("row_key")
+    return (found.join(runs, ["anchor", "stretch"]).groupBy("row_key")
             .agg(F.collect_set(F.struct((F.col("first") + F.col("begin")).alias("first"), (F.col("first") + F.col("stop")).alias("end"))).alias("runs")))
 
 

@@ -223,10 +223,11 @@ def unpack(packed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def row_key(doc_id: Column) -> Column:
-    """A key made from the content of id and text.  Rows that repeat both
-    share it; equal keys stand for equal rows, so results can be joined back
-    even after a lost task has been run again."""
-    return F.xxhash64(doc_id.cast("string"), F.isnull(doc_id), F.col("text"), F.isnull("text"))
+    """A key of 128 bits made from the content of id and text.  Rows that
+    repeat both share it; equal keys stand for equal rows however many there
+    are, so results can be joined back even after a lost task has been run again."""
+    name, absent = doc_id.cast("string"), F.concat(F.isnull(doc_id).cast("string"), F.isnull("text").cast("string"))
+    return F.unhex(F.md5(F.concat_ws(" ", absent, F.length(name), name, "text")))
 
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.llm import near_duplicates as nd
 from sparkworks.llm.components import connected_components
+from sparkworks.llm.words import row_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,6 +83,15 @@ def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_repeated_rows_are_compared_once(spark):
+    """Made-up texts: one row many times, and a near copy of it."""
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text)] * 500 + [(2, text + " more")], "doc_id long, text string")
+    classes = docs.distinct().withColumns({"node": row_key(F.col("doc_id")), "n": F.lit(96), "buckets": F.array(F.lit(7).cast("long"))})
+    assert nd.texts_in_places(docs, nd.meeting_places(classes)).count() == 2
+    assert {tuple(r)[1:] for r in nd.near_duplicates(docs).collect()} == {(1, 96, 1, True), (2, 97, 1, False)}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (301, 300), (300, 301), (5, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

@@ -56,6 +56,15 @@ def test_matches_brute_force(spark, monkeypatch, window, stretches):
     assert sorted(map(tuple, got), key=str) == brute(docs, window)
 
 
+def test_stretches_with_one_hash_stay_apart(spark, monkeypatch):
+    """Made-up texts; every stretch gets the same hash, so only anchors tell them apart."""
+    monkeypatch.setattr(rp.W, "run_hashes", lambda words, start, end: np.zeros(len(start), np.uint64))
+    words = lambda a, n: " ".join(f"{a}{i}" for i in range(n))
+    docs = [(0, words("a", 5)), (1, words("a", 5)), (2, f"{words('b', 5)} {words('c', 9)}"), (3, words("b", 5)), (4, words("d", 5))]
+    got = rp.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 5).collect()
+    assert sorted(map(tuple, got), key=str) == brute(docs, 5)
+
+
 def test_empty_table(spark):
     assert rp.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
