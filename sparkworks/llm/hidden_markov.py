@@ -26,8 +26,7 @@ STATES = 8
 ROUNDS = 5
 #: Words with emissions of their own: the bound of the model that tasks share.
 FREQUENT = 1 << 17
-#: Training cuts texts into runs of this many words, which are walked side by side.
-RUN = 64
+#: Bytes of text whose texts are walked side by side.
 SLICE = 4 << 20
 
 #: The end of a text counts as a word with this hash.
@@ -122,48 +121,45 @@ class Model:
 
 def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, move and emission counts of the texts' words by state, from the
-    forward and backward recursions over runs of RUN words.  A run within a
-    text begins with the states' usual shares and counts as no start."""
-    runs = -(-np.diff(first) // RUN)
-    begin = np.repeat(first[:-1], runs) + RUN * (W.ranges(np.zeros(len(runs), np.int64), runs))
-    length = np.minimum(begin + RUN, np.repeat(first[1:], runs)) - begin
+    scaled forward and backward recursions over whole texts, all side by side."""
+    length = np.diff(first)
     order = np.argsort(-length, kind="stable")
-    begin, length = begin[order], length[order]
-    opens = np.isin(begin, first)[:, None]
-    usual = np.linalg.matrix_power(model.move, 1 << 10)[0]
-    active = [int(np.searchsorted(-length, -t, "left")) for t in range(RUN)]
-    emit, move = model.emit.astype(np.float32), model.move.astype(np.float32)
-    forward, seen, scales = [], [], []
-    for t in range(int(length.max(initial=0))):
-        seen.append(emit[ids[begin[:active[t]] + t]])
-        now = seen[t] * (forward[-1][:active[t]] @ move if t else np.where(opens, model.start, usual).astype(np.float32))
-        scales.append(now.sum(1, keepdims=True))
-        forward.append(now / scales[t])
-    moves, emitted = np.zeros((STATES, STATES)), np.zeros((len(emit), STATES))
-    backward = np.ones((len(begin), STATES), np.float32)
-    places, shares = [], []
-    for t in reversed(range(len(forward))):
-        n = active[t]
-        share = forward[t] * backward[:n]
-        share /= share.sum(1, keepdims=True)
-        places.append(ids[begin[:n] + t])
-        shares.append(share)
-        if t:
-            ahead = seen[t] * backward[:n] / scales[t]
-            moves += (forward[t - 1][:n].T @ ahead) * move
-            backward = np.concatenate([ahead @ move.T, np.ones((active[t - 1] - n, STATES), np.float32)])
-    if places:
-        places, all_shares = np.concatenate(places), np.concatenate(shares)
-        for state in range(STATES):
-            emitted[:, state] = np.bincount(places, all_shares[:, state], len(emit))
-    return (shares[-1] * opens).sum(0) if shares else np.zeros(STATES), moves, emitted
+    begin, falling = first[:-1][order], -length[order]
+    steps = int(length.max(initial=0))
+    active = np.searchsorted(falling, -np.arange(steps), "left")
+    # Words in the order of the walk: the first of all texts, then the second of those that have one.
+    walk = ids[np.repeat(np.arange(steps), active) + begin[W.ranges(np.zeros(steps, np.int64), active)]]
+    borders = np.concatenate([[0], np.cumsum(active)]).tolist()
+    emit, move, add = model.emit.astype(np.float32), model.move.astype(np.float32), np.ones((STATES, STATES), np.float32)
+    ahead, shares, before = emit[walk], np.empty((len(walk), STATES), np.float32), None
+    for a, b in zip(borders[:-1], borders[1:], strict=True):
+        now = shares[a:b]
+        now[:] = model.start if before is None else before[:b - a] @ move
+        now *= ahead[a:b]
+        scale = now @ add
+        now /= scale
+        ahead[a:b] /= scale
+        before = now
+    # Back again: ``shares`` turn into those given the whole text, ``ahead`` into the weight of entering each state.
+    moves, after = np.zeros((STATES, STATES)), ahead[:0]
+    for a, b in zip(reversed(borders[:-1]), reversed(borders[1:]), strict=True):
+        go_on = shares[a:a + len(after)]
+        moves += go_on.T @ after
+        backward = after @ move.T
+        go_on *= backward
+        total = go_on @ add
+        go_on /= total
+        after = ahead[a:b]
+        after[:len(backward)] *= backward / total
+    emitted = np.stack([np.bincount(walk, shares[:, state], len(emit)) for state in range(STATES)], 1)
+    return shares[:active[0] if steps else 0].sum(0), moves * move, emitted
 
 
 def word_ids(docs: DataFrame, words: Broadcast[Vocabulary]) -> DataFrame:
     """ids and first (where texts begin) of all texts, one row for each slice of them."""
     def encode(batches):
         for batch in batches:
-            for _, data, offsets in W.text_slices(batch):
+            for _, data, offsets in W.text_slices(batch, limit=SLICE):
                 hashes, first = tokens(data, offsets)
                 columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, pa.int32())) for c in (words.value.encode(hashes), first)]
                 yield pa.RecordBatch.from_arrays(columns, names=["ids", "first"])

@@ -57,11 +57,25 @@ def test_expected_counts_match_all_paths():
         assert np.allclose(got, want, atol=1e-4)
 
 
-def test_only_texts_begin(spark):
-    """A long text is one start, though it is walked in runs."""
-    m, ids = model(4), np.random.default_rng(0).integers(0, 4, 5 * hm.RUN + 3)
-    start, move, emit = hm.expected_counts(m, ids, np.array([0, len(ids)]))
-    assert np.isclose(start.sum(), 1, atol=1e-4) and np.isclose(emit.sum(), len(ids), rtol=1e-4) and np.isclose(move.sum(), len(ids) - 6, rtol=1e-4)
+def test_expected_counts_of_long_texts():
+    """Plain recursions without scaling, over texts of hundreds of words."""
+    m, draw = model(4), np.random.default_rng(0)
+    texts = [draw.integers(0, 4, n) for n in (323, 1, 200, 65)]
+    start, move, emit = np.zeros(hm.STATES), np.zeros((hm.STATES,) * 2), np.zeros((4, hm.STATES))
+    for text in texts:
+        forward, backward = [m.start * m.emit[text[0]]], [np.ones(hm.STATES)]
+        for word in text[1:]:
+            forward.append(forward[-1] @ m.move * m.emit[word])
+        for word in text[:0:-1]:
+            backward.insert(0, m.move @ (m.emit[word] * backward[0]))
+        total = forward[-1].sum()
+        start += forward[0] * backward[0] / total
+        for t, word in enumerate(text):
+            emit[word] += forward[t] * backward[t] / total
+            if t:
+                move += np.outer(forward[t - 1], m.emit[word] * backward[t]) * m.move / total
+    for got, want in zip(hm.expected_counts(m, np.concatenate(texts), np.cumsum([0, *map(len, texts)])), (start, move, emit), strict=True):
+        assert np.allclose(got, want, rtol=1e-4)
 
 
 def test_unseen_words_have_a_share_in_small_corpora(spark):
