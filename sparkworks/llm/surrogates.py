@@ -31,32 +31,43 @@ from sparkworks.sources.tables import read_table
 #: Forenames by gender, each list a domain of its own; a stand-in comes from the same list.
 FEMALE = """
     Alice Anna Barbara Carla Carmen Claire Clara Elena Elisabeth Emma Eva Frieda Greta Hanna Helen Ines Isabel Jane Julia Karin Laura Lucy Maria Marie
-    Martha Nina Paula Rosa Sarah Sophie Adriana Agnes Alexandra Alicia Alina Amanda Amelia Amélie Ana Andrea Angela Angelika Anita Anja Anke Anne Annette
-    Antonia Ashley Astrid Ayşe Beate Beatrice Beatriz Bettina Birgit Brenda Brigitte Camille Carolina Caroline Catherine Cecilia Céline Chantal Charlotte
+    Martha Nina Paula Rosa Sarah Sophie Adriana Agnes Alexandra Alicia Alina Amanda Amelia Amélie Ana Angela Angelika Anita Anja Anke Anne Annette
+    Antonia Astrid Ayşe Beate Beatrice Beatriz Bettina Birgit Brenda Brigitte Carolina Caroline Catherine Cecilia Céline Chantal Charlotte
     Chloé Christiane Christina Christine Claudia Cristina Cynthia Daniela Deborah Denise Diana Donna Doris Dorothea Dorothy Elizabeth Elke Emily Erika
     Esther Eveline Fatima Fatma Florence Franziska Françoise Gabriela Gabriele Gisela Gloria Hannah Heike Helena Helga Hélène Inge Ingrid Irene Isabella
-    Isabelle Jacqueline Janet Janina Jasmin Jennifer Jessica Joan Johanna Josefina Juliane Juliette Jutta Karen Katharina Katherine Kathrin Katja Kerstin
-    Kimberly Kristina Lea Lena Léa Linda Lisa Louise Lucía Luise Luisa Magdalena Manon Manuela Margaret Margarita Margot Marina Marion Marlene Marta
+    Isabelle Jacqueline Janet Janina Jasmin Jennifer Jessica Johanna Josefina Juliane Juliette Jutta Karen Katharina Katherine Kathrin Katja Kerstin
+    Kimberly Kristina Lea Lena Léa Linda Lisa Louise Lucía Luise Luisa Magdalena Manon Manuela Margaret Margarita Margot Marina Marlene Marta
     Martina Mary María Mathilde Megan Melanie Melissa Mercedes Michelle Mónica Monika Monique Nadine Nancy Natalia Natalie Nathalie Nicole Nora Olga
-    Olivia Pamela Patricia Petra Pilar Rachel Rebecca Regina Renate Rita Rosario Ruth Sabine Sabrina Samantha Sandra Sara Silke Silvia Simone Sofia Sofía
+    Olivia Pamela Patricia Petra Pilar Rachel Rebecca Regina Renate Rita Rosario Ruth Sabine Sabrina Samantha Sandra Sara Silke Silvia Sofia Sofía
     Sonja Stefanie Stephanie Susan Susanne Svenja Sylvie Tanja Teresa Theresa Ulrike Ursula Ute Valentina Valérie Vanessa Vera Verónica Victoria Virginia
     Virginie Yvonne Zoe Élodie
 """.split()
 MALE = """
-    Adam Albert Anton Bruno Carlos Charles Daniel David Diego Emil Felix Frank George Hans Henry Jack Jean John Jorge Karl Louis Luis Mark Martin Oscar
+    Adam Albert Anton Bruno Carlos Charles Daniel David Diego Emil Felix Frank George Hans Henry Jack John Jorge Karl Louis Luis Mark Martin Oscar
     Paul Peter Pierre Thomas Victor Aaron Abdul Adrian Ahmed Alain Alan Alberto Alejandro Alexander Alexandre Alfred Ali Alfonso Álvaro Andrew Andreas
     Andrés André Anthony Antoine Antonio Armin Arnaud Arthur Axel Benjamin Benoît Bernard Bernd Bertrand Björn Brandon Brian Cédric Christian Christoph
-    Christophe Christopher Claude Claus Daniele Dennis Dieter Dietmar Dirk Dominik Donald Douglas Eduardo Edward Emmanuel Enrique Eric Erik Ernst Étienne
+    Christophe Christopher Claus Dennis Dieter Dietmar Dirk Dominik Donald Douglas Eduardo Edward Emmanuel Enrique Eric Erik Ernst Étienne
     Eugen Fabian Federico Fernando Florian François Francisco Franz Frédéric Friedrich Fritz Gabriel Gary Georg Georges Gerald Gerhard Gilles Gonzalo
     Gregory Guillaume Guillermo Günter Günther Gustav Harald Hartmut Heinrich Heinz Helmut Herbert Hermann Holger Horst Hugo Ibrahim Ignacio Ivan Jacob
-    Jacques Jaime James Jan Jason Javier Jeffrey Jens Jeremy Jérôme Jesús Joachim Joaquín Johann Johannes Jonas Jonathan Joseph José Joshua Juan Julien
-    Julio Julian Jürgen Justin Kai Kenneth Kevin Klaus Konrad Kurt Lars Laurent Lawrence Leon Lorenzo Lothar Luc Lucas Ludwig Lukas Manfred Manuel Marc
+    Jacques Jaime James Jason Javier Jeffrey Jens Jeremy Jérôme Jesús Joachim Joaquín Johann Johannes Jonas Jonathan Joseph José Joshua Juan Julien
+    Julio Julian Jürgen Justin Kenneth Kevin Klaus Konrad Kurt Lars Laurent Lawrence Leon Lorenzo Lothar Luc Lucas Ludwig Lukas Manfred Manuel Marc
     Marcel Marco Marcos Mario Markus Mateo Mathieu Matthew Matthias Maurice Max Maximilian Mehmet Michael Michel Miguel Mohamed Mohammed Moritz Mustafa
     Nicholas Nicolas Nicolás Nikolaus Norbert Olaf Oliver Olivier Omar Otto Pablo Pascal Patrick Pedro Philip Philipp Philippe Rafael Rainer Ralf Ramón
     Raymond Raúl Reinhard René Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf Ronald Rudolf Ryan Samuel Santiago Scott Sebastian Sébastien
     Sergio Siegfried Simon Stefan Stephan Stephen Steven Sven Théo Thierry Thorsten Tim Timothy Tobias Torsten Udo Ulrich Uwe Vicente Vincent Volker
     Walter Werner Wilhelm William Wolfgang Xavier Yusuf Yves
 """.split()
+#: Forenames of either gender: their stand-ins are too, so they agree with "Frau" and with "Herr".
+EITHER = "Alexis Andrea Ashley Camille Claude Daniele Dominique Jan Jean Joan Kai Marion Nicola Robin Sascha Simone".split()
+#: Common surnames, which stand in for each other; rarer ones become new words.
+SURNAMES = """
+    Müller Schmidt Schneider Fischer Weber Meyer Wagner Becker Schulz Hoffmann Koch Bauer Richter Klein Wolf Schröder Neumann Schwarz Zimmermann Braun
+    Krüger Hofmann Hartmann Lange Schmitt Krause Meier Lehmann Schmid Schulze Maier Köhler König Huber Kaiser Fuchs Weiß Scholz
+    Smith Johnson Williams Brown Jones Miller Davis Wilson Anderson Taylor Moore Jackson Thompson White Harris Clark Lewis Robinson Walker Young
+    Wright Hill Green Baker Nelson Carter Mitchell Roberts Turner Phillips Campbell Parker Evans Edwards Collins Stewart Morris Murphy Cook Rogers
+    Dubois Durand Leroy Moreau Lefebvre Garcia Fournier Girard Bonnet Dupont Lambert Fontaine Rousseau Blanc Guerin Chevalier Gauthier Perrin Mercier Lemaire
+    García Rodríguez González Fernández López Martínez Sánchez Pérez Gómez Díaz Hernández Álvarez Moreno Muñoz Romero Alonso Gutiérrez Navarro Torres Domínguez
+""".split()
 FEMALE_TITLES, MALE_TITLES, TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora".split(), "Mr Herr Monsieur Sr Señor".split(), "Dr Prof".split()
 
 #: Alphabets that letters keep to: by script, case and, in Latin, vowels apart so that names stay readable.
@@ -75,7 +86,7 @@ _CAPITAL = f"(?![{''.join(c for c in map(chr, range(sys.maxunicode + 1)) if c.is
 #: Titles that are ordinary words too: only a capital makes the next word a name.
 _NOUNS = "Miss|Frau|Madame|Señora|Herr|Monsieur|Señor"
 _TITLES = "|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])
-_SORTED = sorted(FEMALE + MALE, key=lambda n: (n[0], -len(n), n))
+_SORTED = sorted(FEMALE + MALE + EITHER, key=lambda n: (n[0], -len(n), n))
 #: By first letter, so that most words are passed over at once.
 _FORENAMES = "|".join(f"{first}(?:{'|'.join(n[1:] for n in names)})" for first, names in groupby(_SORTED, itemgetter(0)))
 #: A further forename or an initial, ahead of the surname.
@@ -98,7 +109,7 @@ ENTITIES = re.compile(rf"""
         (?!(?:{_NOUNS})\x20(?!{_CAPITAL}|{_PARTICLES}))(?:(?:{_TITLES})\b\.?\x20)+(?P<named>{_FIRST}*{_PARTICLES}?{_NAME}(?:\x20{_PARTICLES}?{_SURNAME})?)
       | (?P<forename>{_FORENAMES})(?:-(?:{_FORENAMES}))?\x20{_FIRST}*{_PARTICLES}?{_SURNAME})
 """, re.VERBOSE)
-LISTED = frozenset(FEMALE + MALE)
+LISTED = frozenset(FEMALE + MALE + EITHER + SURNAMES)
 
 
 class Surrogates:
@@ -156,8 +167,8 @@ class Surrogates:
         return "".join(new.upper() if old.isupper() else new for old, new in zip(text, changed, strict=True))
 
     def name(self, word: str) -> str:
-        """A forename of the same gender, or a word of the same script and case."""
-        for names in (FEMALE, MALE):
+        """A forename of the same gender, a common surname, or a word of the same script and case."""
+        for names in (FEMALE, MALE, EITHER, SURNAMES):
             if word in names:
                 return names[self.next_number(names.index(word), len(names), names[0])]
         return self.same_shape(word, "name", lambda w: w not in LISTED)

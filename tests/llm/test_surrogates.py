@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from sparkworks.llm.surrogates import FEMALE, MALE, Surrogates, checked, luhn, private_documents, replace_personal_data
+from sparkworks.llm.surrogates import EITHER, FEMALE, MALE, SURNAMES, Surrogates, checked, luhn, private_documents, replace_personal_data
 
 MADE_UP = Surrogates(b"a key for tests")
 
@@ -24,10 +24,10 @@ def test_kinds_keep_their_format():
     out, count = MADE_UP.text(text)
     assert count == 11
     shape = re.compile(r"Mail \w\w\.\w{3}\+\w@\w{4}\.\w{7}\.com or [A-Z]\w\.[A-Z]\w\w@(\w{4}\.\w{7})\.com from [\d.]+, card (\d{4} \d{4} \d{4} \d{4}), account (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d), "
-                       r"SSN \d{3}-\d\d-\d{4}, call \+49 \d\d \d{7} or \(\d{3}\) \d{3}-\d{4}\. Frau ([A-Z]\w{6}), Mr\. [А-Я][а-я]{3} [А-Я][а-я]{5} and (\w+) ([A-Z]\w{6}) met; version 1\.2\.3, 2024-05-06, 12345\.")
+                       r"SSN \d{3}-\d\d-\d{4}, call \+49 \d\d \d{7} or \(\d{3}\) \d{3}-\d{4}\. Frau (\w+), Mr\. [А-Я][а-я]{3} [А-Я][а-я]{5} and (\w+) (\w+) met; version 1\.2\.3, 2024-05-06, 12345\.")
     m = shape.fullmatch(out)
     assert m and luhn(m[2]) and checked(m[3])
-    assert m[4] == m[6] != "Schmidt" and m[5] in FEMALE and m[5] != "Anna"
+    assert m[4] == m[6] != "Schmidt" and m[4] in SURNAMES and m[5] in FEMALE and m[5] != "Anna"
     assert out.count(m[1]) == 2
     assert not any(x in out for x in ("doe", "Doe", "4111", "10.20.30.40", "078-05", "010-4477", "Петров"))
 
@@ -35,15 +35,16 @@ def test_kinds_keep_their_format():
 def test_words_after_a_name_stay():
     """Invented people."""
     out, count = MADE_UP.text("Mrs Schmidt went home. Dr. Özdemir Çelik spoke. Die Frau ging. Mr 王 明 came.")
-    assert re.fullmatch(r"Mrs [A-Z]\w{6} went home\. Dr\. \w{7} \w{5} spoke\. Die Frau ging\. Mr \w \w came\.", out) and count == 3
+    m = re.fullmatch(r"Mrs (\w+) went home\. Dr\. \w{7} \w{5} spoke\. Die Frau ging\. Mr \w \w came\.", out)
+    assert m and m[1] in SURNAMES and count == 3
     assert "Schmidt" not in out and "Özdemir" not in out
 
 
 def test_all_mentions_of_a_name_are_replaced_alike():
     """Invented people."""
     out, count = MADE_UP.text("Anna Schmidt called. Schmidt said that Schmidts car is gone; Anna left.")
-    m = re.fullmatch(r"(\w+) ([A-Z]\w{6}) called\. (\w+) said that (\w+)s car is gone; (\w+) left\.", out)
-    assert m and count == 4 and m[2] == m[3] == m[4] != "Schmidt" and m[1] == m[5] != "Anna"
+    m = re.fullmatch(r"(\w+) (\w+) called\. (\w+) said that (\w+)s car is gone; (\w+) left\.", out)
+    assert m and count == 4 and m[2] == m[3] == m[4] != "Schmidt" and m[2] in SURNAMES and m[1] == m[5] != "Anna"
     for name in ("Stefan Becker", "Hans Özdemir", "Carlos de la Cruz", "Anna Maria Schmidt", "John Q. Public", "Prof. Dr. Schmidt", "Dr. J. Schmidt", "Ludwig van Dalen", "John O'Brien"):
         out, count = MADE_UP.text(f"Then {name} went home.")
         assert count == 1 and out.startswith("Then ") and out.endswith(" went home.")
@@ -53,7 +54,7 @@ def test_all_mentions_of_a_name_are_replaced_alike():
 
 def test_no_two_entities_share_a_stand_in():
     for kind, values in {"email": [f"a{i}@b{i % 7}.org" for i in range(300)], "card": [f"{i:016d}" for i in range(300)], "ip": [f"1.2.{i % 9}.{i % 251}" for i in range(300)],
-                         "name": [*FEMALE, *MALE, "Li", "Bo", "Al", "Jack Li", *(f"{a}{b}" for a in "ABC" for b in "aeiou")]}.items():
+                         "name": [*FEMALE, *MALE, *EITHER, *SURNAMES, "Li", "Bo", "Al", "Jack Li", *(f"{a}{b}" for a in "ABC" for b in "aeiou")]}.items():
         made = {v: MADE_UP.replace(kind, v) for v in values}
         assert len(set(made.values())) == len(made)
         assert all(k != v for k, v in made.items())
@@ -101,3 +102,11 @@ def test_nouns_after_an_article_stay():
 
 def test_long_keys_differ():
     assert Surrogates(b"k" * 64 + b"1").text("Frau Schmidt")[0] != Surrogates(b"k" * 64 + b"2").text("Frau Schmidt")[0]
+
+
+def test_forenames_agree_with_titles():
+    """Invented people."""
+    for text, names in (("Herr Andrea Rossi", EITHER), ("Frau Jean Miller", EITHER), ("Frau Anna Koch", FEMALE), ("Mr Paul Weber", MALE)):
+        assert MADE_UP.text(text)[0].split()[1] in names
+    lists = [*FEMALE, *MALE, *EITHER, *SURNAMES]
+    assert len(lists) == len(set(lists))
