@@ -119,17 +119,22 @@ class Model:
         return cls(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, move and emission counts of the texts' words by state, from the
-    scaled forward and backward recursions over whole texts, all side by side."""
+def side_by_side(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """Words in the order of a walk through all texts at once (the first of
+    each, then the second of those that have one), where each step of it
+    begins, and the texts' order, longest first."""
     length = np.diff(first)
     order = np.argsort(-length, kind="stable")
-    begin, falling = first[:-1][order], -length[order]
     steps = int(length.max(initial=0))
-    active = np.searchsorted(falling, -np.arange(steps), "left")
-    # Words in the order of the walk: the first of all texts, then the second of those that have one.
-    walk = ids[np.repeat(np.arange(steps), active) + begin[W.ranges(np.zeros(steps, np.int64), active)]]
-    borders = np.concatenate([[0], np.cumsum(active)]).tolist()
+    active = np.searchsorted(-length[order], -np.arange(steps), "left")
+    walk = ids[np.repeat(np.arange(steps), active) + first[:-1][order][W.ranges(np.zeros(steps, np.int64), active)]]
+    return walk, np.concatenate([[0], np.cumsum(active)]).tolist(), order
+
+
+def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, move and emission counts of the texts' words by state, from the
+    scaled forward and backward recursions over whole texts, all side by side."""
+    walk, borders, _ = side_by_side(ids, first)
     emit, move, add = model.emit.astype(np.float32), model.move.astype(np.float32), np.ones((STATES, STATES), np.float32)
     ahead, shares, before = emit[walk], np.empty((len(walk), STATES), np.float32), None
     for a, b in zip(borders[:-1], borders[1:], strict=True):
@@ -152,7 +157,7 @@ def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> tuple[n
         after = ahead[a:b]
         after[:len(backward)] *= backward / total
     emitted = np.stack([np.bincount(walk, shares[:, state], len(emit)) for state in range(STATES)], 1)
-    return shares[:active[0] if steps else 0].sum(0), moves * move, emitted
+    return shares[:borders[1] if len(walk) else 0].sum(0), moves * move, emitted
 
 
 def word_ids(docs: DataFrame, words: Broadcast[Vocabulary]) -> DataFrame:
@@ -199,20 +204,16 @@ def train(docs: DataFrame, words: Broadcast[Vocabulary]) -> Model:
 
 def log_likelihoods(model: Model, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log10 probability of each text by the scaled forward recursion, all texts side by side."""
-    length = np.diff(first)
-    order = np.argsort(-length, kind="stable")
-    begin, falling = first[:-1][order], -length[order]
-    out = np.zeros(len(length))
-    state = None
-    for t in range(int(length.max(initial=0))):
-        n = int(np.searchsorted(falling, -t, "left"))
-        state = model.emit[ids[begin[:n] + t]] * (model.start if state is None else state[:n] @ model.move)
-        scale = state.sum(1)
-        state /= scale[:, None]
-        out[:n] += np.log10(scale)
-    result = np.empty_like(out)
-    result[order] = out
-    return result
+    walk, borders, order = side_by_side(ids, first)
+    states, scales, add, before = model.emit[walk], np.empty((len(walk), STATES)), np.ones((STATES, STATES)), None
+    for a, b in zip(borders[:-1], borders[1:], strict=True):
+        now = states[a:b]
+        now *= model.start if before is None else before[:b - a] @ model.move
+        now /= np.matmul(now, add, out=scales[a:b])
+        before = now
+    # Back to each text's place.
+    text = order[W.ranges(np.zeros(len(borders) - 1, np.int64), np.diff(borders))]
+    return np.bincount(text, np.log10(scales[:, 0]), len(order))
 
 
 def score_texts(docs: DataFrame, held: F.Column) -> DataFrame:
