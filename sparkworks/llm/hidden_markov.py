@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkworks.llm import words as W
 from sparkworks.session import materialize
@@ -252,18 +253,21 @@ def score_texts(docs: DataFrame, held: F.Column) -> DataFrame:
                 hashes, first = tokens(data, offsets)
                 rare = np.flatnonzero(words.encode(hashes) == RARE_ID)
                 text = np.searchsorted(first, rare, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[rare]), rows.column("row_key").take(pa.array(text))], names=["word", "row_key"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[rare]), *(rows.column(c).take(pa.array(text)) for c in ("text_key", "rare_id"))], names=["word", "text_key", "rare_id"])
 
-    keyed = W.keyed(docs, "doc_id", "held_out", "text")
-    scored = W.map_texts(keyed, frequent, "n_tokens long, n_known long, n_rare long, logs double, forward double", ("row_key", "doc_id", "held_out"), limit=SLICE // 2)
+    # A text is known by its hash and id together: short keys, as there is a row for each rare word.
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    scored = W.map_texts(keyed, frequent, "n_tokens long, n_known long, n_rare long, logs double, forward double", ("text_key", "doc_id", "held_out"), limit=SLICE // 2)
     # Rare words are too many to share with every task: each looks its count up in a join.
-    rare = (keyed.select("row_key", "text").mapInArrow(rare_words, "word long, row_key binary").join(counts, "word", "left")
-            .groupBy("row_key").agg(F.count("*").alias("found"), F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")))
+    ids = keyed.select("text_key", F.col("doc_id").alias("rare_id"), "text")
+    schema = StructType([StructField("word", LongType()), *ids.schema.fields[:2]])
+    rare = (ids.mapInArrow(rare_words, schema).join(counts, "word", "left")
+            .groupBy(F.col("text_key").alias("rare_key"), "rare_id").agg(F.count("*").alias("found"), F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")))
     # Repeated rows share their key, so a row takes its part of the sums.
     part = F.col("n_rare") / F.col("found")
     rare_known, rare_logs = (F.coalesce(F.col(c) * part, F.lit(0.0)) for c in ("rare_known", "rare_logs"))
     v = known.value
-    return scored.join(rare, "row_key", "left").select(
+    return scored.join(rare, (F.col("text_key") == F.col("rare_key")) & F.col("doc_id").eqNullSafe(F.col("rare_id")), "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.round(rare_known).cast("long")).alias("n_known"), F.lit(v.total).cast("long").alias("train_tokens"),
         (F.col("logs") + rare_logs - F.col("n_tokens") * float(np.log10(v.total + v.distinct + 1))).alias("base_score"),
         (F.col("forward") + rare_logs - F.col("n_rare") * float(np.log10(v.rare_total + v.rare_distinct + 1))).alias("score"))
