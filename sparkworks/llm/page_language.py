@@ -119,13 +119,17 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     rows = materialize(_text_evidence(pages, langs, shares).withColumn("host", host)
                        .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
 
-    # Each level is smoothed towards the one above it.
-    above = _shares(rows, [], size).select(_scaled(F.transform("sums", lambda x: x + 1.0)).alias("prior"))
-    prior = _shares(rows, ["suffix"], size).join(F.broadcast(above))  # one row
-    for level, inner in (("suffix", "domain"), ("domain", "host"), ("host", None)):
-        prior = prior.withColumn("prior", F.transform(F.arrays_zip("sums", "prior"), lambda x: (x["sums"] + SMOOTHING * x["prior"]) / (F.col("pages") + SMOOTHING)))
-        if inner:
-            prior = _shares(rows, [level, inner], size).join(prior.select(level, "prior"), level)
+    # What the pages of each host, domain and suffix, and all pages, say together.
+    hosts = _shares(rows, ["suffix", "domain", "host"], size).withColumnsRenamed({"sums": "host_sums", "pages": "host_pages"})
+    for level in ("domain", "suffix"):
+        hosts = hosts.join(_shares(rows, [level], size).withColumnsRenamed({"sums": f"{level}_sums", "pages": f"{level}_pages"}), level)
+    hosts = hosts.drop("suffix", "domain").join(F.broadcast(_shares(rows, [], size).select(F.col("sums").alias("all_sums"))))  # one row
+    # Each level is smoothed towards the one above it.  A page has no part in its own prior.
+    known = rows.join(hosts, "host").withColumn("prior", _scaled(F.transform(F.arrays_zip("all_sums", "likelihood"), lambda x: x["all_sums"] - x["likelihood"] + 1.0)))
+    for level in ("suffix", "domain", "host"):
+        known = known.withColumn("prior", F.transform(
+            F.arrays_zip(F.col(f"{level}_sums").alias("sums"), "likelihood", "prior"),
+            lambda x: (x["sums"] - x["likelihood"] + SMOOTHING * x["prior"]) / (F.col(f"{level}_pages") - 1 + SMOOTHING)))
     # How often each declaration stands on pages of each language: one row for each short code.
     said = _shares(rows, ["declared"], size).select(F.col("declared").alias("code"), F.transform("sums", lambda x: x + 0.5).alias("said"))
     totals = _shares(rows, [], size).select(F.col("sums").alias("all"))
@@ -133,7 +137,7 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     fused = _scaled(F.transform(F.arrays_zip("likelihood", "prior", "said"), lambda x: (x["likelihood"] + 1e-9) * x["prior"] * x["said"]))
     best = lambda values: F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
-    return (rows.join(prior.select("host", "prior"), "host").join(said, F.col("declared").eqNullSafe(F.col("code")))
+    return (known.join(said, F.col("declared").eqNullSafe(F.col("code")))
             .withColumn("fused", fused)
             .select("page_id", "host", "declared", best(F.col("likelihood")).alias("text_lang"), best(F.col("fused")).alias("lang"), F.array_max("fused").alias("probability")))
 

@@ -1,6 +1,7 @@
+import numpy as np
 import pytest
 
-from sparkworks.llm.page_language import HIDDEN, declared_language, languages_of_pages, page_languages
+from sparkworks.llm.page_language import HIDDEN, SMOOTHING, _text_evidence, declared_language, languages_of_pages, page_languages, trigram_table
 
 
 def test_pages_agree_with_their_path(spark, small_dir):
@@ -31,6 +32,25 @@ def test_surroundings_decide_without_text(made):
     assert all(0 < r.probability <= 1 for r in rows)
 
 
+def test_probabilities_match_plain_python(made):
+    """Priors come from all other pages."""
+    pages, docs = made
+    rows = [((r.url or "").partition("://")[2].split("/")[0], r.declared, np.array(r.likelihood)) for r in _text_evidence(pages, *trigram_table(docs)).collect()]
+    total, want = sum(r[2] for r in rows), []
+    for i, (host, declared, likelihood) in enumerate(rows):
+        others = rows[:i] + rows[i + 1:]
+        prior = sum(r[2] for r in others) + 1
+        prior = prior / prior.sum()
+        for parts in (1, 2, 9):
+            same = [r[2] for r in others if r[0].split(".")[-parts:] == host.split(".")[-parts:]]
+            prior = (sum(same) + SMOOTHING * prior) / (len(same) + SMOOTHING)
+        fused = (likelihood + 1e-9) * prior * (sum(r[2] for r in rows if r[1] == declared) + 0.5) / (total + 1)
+        want.append((host, fused.max() / fused.sum()))
+    got = [(r.host, r.probability) for r in page_languages(pages, docs).collect()]
+    assert [h for h, _ in sorted(got)] == [h for h, _ in sorted(want)]
+    assert np.allclose([p for _, p in sorted(got)], [p for _, p in sorted(want)])
+
+
 def test_empty_tables(made):
     pages, docs = made
     assert page_languages(pages.limit(0), docs).collect() == []
