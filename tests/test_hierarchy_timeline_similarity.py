@@ -93,6 +93,28 @@ def test_shared_features_match_brute_force(spark, block):
     assert got == {(i, rank): (p, -d) for i, partners in best.items() for rank, (d, p) in enumerate(sorted(partners)[:3], 1)}
 
 
+@pytest.mark.parametrize("by", ["n_shared", "cosine"])
+@pytest.mark.parametrize("block, meetings", [(90, 30), (1000, 4_000_000)])
+def test_best_pairs_are_found_without_listing_all(spark, monkeypatch, by, block, meetings):
+    monkeypatch.setattr(similarity, "MEETINGS", meetings)
+    draw = random.Random(9)
+    cells = list({(draw.randrange(60), draw.randrange(25)): draw.randrange(1, 6) / 2 for _ in range(300)}.items()) + [((i, 99), 1.0) for i in range(60)]
+    df = spark.createDataFrame([(*k, v) for k, v in cells], "item long, feature long, value double")
+    apart = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(200)}
+    every = similarity.shared_features(df, "item", "feature", df.value, block)
+    some = similarity.shared_features(df, "item", "feature", df.value, block, best=2, by=by, apart=spark.createDataFrame(list(apart), "a long, b long"))
+    want = {}
+    for r in every.collect():
+        assert r.a < r.b
+        if (r.a, r.b) not in apart:
+            want.setdefault(r.a, []).append((-r[by], r.b))
+            want.setdefault(r.b, []).append((-r[by], r.a))
+    assert {(r.item, r["rank"]): (-r[by], r.partner) for r in similarity.best_partners(some, by, 2).collect()} == {
+        (i, rank): found for i, partners in want.items() for rank, found in enumerate(sorted(partners)[:2], 1)}
+    if block == 1000:
+        assert some.count() < every.count() / 2
+
+
 def test_record_versions(spark):
     rows = [(1, "a", 1, "x", [1]), (1, "a", 2, "x", [1]), (1, "b", 1, None, [1]), (1, "b", 2, None, [1]), (1, "c", 1, "x", [1]), (2, "a", 3, "x", [1]), (2, "c", 2, "x", [2, None])]
     got = record_versions(spark.createDataFrame(rows, "id long, file string, line int, name string, items array<int>"), "id", ["file", "line"])
