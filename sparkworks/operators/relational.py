@@ -184,15 +184,18 @@ def association(rows: DataFrame, questions: list[str], outcome: str) -> DataFram
     by_answer = cells.groupBy("question", "answer").agg(F.sum("cell").alias("row_total"), F.collect_list(F.struct("outcome", "cell")).alias("cells"))
     by_outcome = (cells.groupBy("question", "outcome").agg(F.sum("cell").alias("column_total"))
                   .select("question", F.col("outcome").alias("to"), "column_total"))
-    # Empty cells add nothing to the sum of cell^2 / (row total * column total), which is 1 + chi2 / n.
-    parts = (by_answer.select("question", "row_total", F.inline("cells")).join(by_outcome, ["question"]).where(F.col("outcome").eqNullSafe(F.col("to")))
-             .groupBy("question").agg(F.sum(F.col("cell") * F.col("cell") / (F.col("row_total") * F.col("column_total"))).alias("share")))
     answered = by_answer.groupBy("question").agg(F.sum("row_total").alias("n"), F.count(F.lit(1)).alias("answers"))
+    # Differences are taken between whole numbers, so that independent answers give exactly 0.  An empty cell adds what was expected of it.
+    expected = F.col("row_total") * F.col("column_total")
+    apart = (F.col("cell") * F.col("n") - expected).cast("double")
+    parts = (by_answer.select("question", "row_total", F.inline("cells")).join(by_outcome, ["question"]).where(F.col("outcome").eqNullSafe(F.col("to")))
+             .join(answered.select("question", "n"), "question")
+             .groupBy("question").agg((F.sum(apart * apart / expected / F.col("n")) + (F.first("n") * F.first("n") - F.sum(expected)) / F.first("n")).alias("distance")))
     outcomes = by_outcome.groupBy("question").agg(F.count(F.lit(1)).alias("outcomes"))
     least = F.least("answers", "outcomes") - 1
     names = rows.sparkSession.createDataFrame([(q,) for q in questions], "question string")
     found = names.join(answered, "question", "left").join(outcomes, "question", "left").join(parts, "question", "left")
-    chi2 = F.when(least > 0, F.greatest(F.col("n") * (F.col("share") - 1), F.lit(0.0))).otherwise(0.0)
+    chi2 = F.when(least > 0, F.col("distance")).otherwise(0.0)
     return found.select("question", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                         F.when(least > 0, (F.col("answers") - 1) * (F.col("outcomes") - 1)).otherwise(0).cast("long").alias("df"),
                         chi2.alias("chi2"), F.when(least > 0, F.least(F.sqrt(chi2 / (F.col("n") * least)), F.lit(1.0))).alias("cramers_v"))
