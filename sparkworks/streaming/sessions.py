@@ -62,12 +62,16 @@ def sessions_before(spark: SparkSession, output: str, batch_id: int) -> DataFram
     return written.groupBy("user_id", "started_at").agg(latest).select("user_id", "started_at", "latest.*").where("n_posts > 0")
 
 
-def first_deliveries(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """id, user_id and created_at of the posts in ``batch`` (seq, raw) that no
-    ``earlier`` batch held; of several deliveries the lowest seq counts.
-    Records that are no posts are passed over."""
-    posts = (typed_posts(batch.select("seq", "raw")).where("text is not null and id is not null")
-             .groupBy("id").agg(F.min_by(F.struct("user_id", "created_at"), "seq").alias("post")).select("id", "post.*"))
+def batch_posts(batch: DataFrame) -> DataFrame:
+    """id, user_id and created_at of the posts in ``batch`` (seq, raw); of
+    several deliveries the lowest seq counts.  Records that are no posts are
+    passed over."""
+    return (typed_posts(batch.select("seq", "raw")).where("text is not null and id is not null")
+            .groupBy("id").agg(F.min_by(F.struct("user_id", "created_at"), "seq").alias("post")).select("id", "post.*"))
+
+
+def first_deliveries(posts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Those of ``posts`` that no ``earlier`` batch held."""
     if earlier is None:
         return posts
     # The long log is only probed with the batch's ids, so that it need not be shuffled for a small batch.
@@ -79,10 +83,11 @@ def update_sessions(batch: DataFrame, batch_id: int, output: str, gap: int) -> N
     """Add one micro-batch of posts to the sessions below ``output``."""
     spark = batch.sparkSession
     log = f"{output}/posts"
+    posts = batch_posts(batch).persist()  # used twice; parsing takes longest
 
     def delivered() -> DataFrame:
         earlier = [f"{log}/batch_id={b}" for b in range(batch_id)]
-        return first_deliveries(batch, spark.read.parquet(*earlier) if earlier else None)
+        return first_deliveries(posts, spark.read.parquet(*earlier) if earlier else None)
 
     def changes() -> DataFrame:
         new = bucket_sessions(spark.read.parquet(f"{log}/batch_id={batch_id}"), gap)
@@ -96,7 +101,10 @@ def update_sessions(batch: DataFrame, batch_id: int, output: str, gap: int) -> N
                            lambda start: F.struct(start.alias("started_at"), F.lit(None).cast("timestamp_ntz").alias("ended_at"), F.lit(0).cast("long").alias("n_posts")))
         return merged.where("changed").select("user_id", F.inline(F.concat(F.array(F.struct("started_at", "ended_at", "n_posts")), gone)))
 
-    write_once(delivered, f"{log}/batch_id={batch_id}")
+    try:
+        write_once(delivered, f"{log}/batch_id={batch_id}")
+    finally:
+        posts.unpersist()
     write_once(changes, f"{output}/sessions/batch_id={batch_id}")
 
 

@@ -77,3 +77,19 @@ def test_a_replayed_batch_adds_nothing(spark, scratch):
     for _ in range(2):
         sessions.update_sessions(batch, 0, f"{scratch}/out", GAP)
     assert {tuple(r) for r in sessions.current_sessions(spark, f"{scratch}/out").collect()} == expected(rows)
+
+
+def test_a_batch_is_parsed_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for part in rows:
+            read.add(part.num_rows)
+            yield part
+
+    for batch_id in range(2):
+        posts = [delivery(10 * batch_id + i, 5 * batch_id + i, 7, i) for i in range(10)]
+        batch = spark.createDataFrame(posts, "seq long, received_at timestamp_ntz, raw string")
+        sessions.update_sessions(batch.mapInArrow(counted, batch.schema), batch_id, f"{scratch}/out", GAP)
+    assert read.value == 20
+    assert [tuple(r)[3] for r in sessions.current_sessions(spark, f"{scratch}/out").collect()] == [15]
