@@ -5,12 +5,15 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkworks.operators import social
 from sparkworks.operators.forecast import weekly_forecast
 from sparkworks.operators.relational import association
 from sparkworks.operators.search import best_matches
 from sparkworks.operators.social import friend_pairs, pairs_within_hops
 from sparkworks.plans import trips
+from sparkworks.session import materialize
 
 
 def test_search_matches_plain_scores(spark):
@@ -71,6 +74,28 @@ def test_people_a_few_friendships_apart(spark):
     assert [r.n_pairs for r in pairs_within_hops(pairs.limit(0), 3).collect()] == [0, 0, 0]
 
 
+def test_reach_is_kept_small_and_rare_circles_count(spark, monkeypatch):
+    """Most people have one friend; most pairs are in one circle of 150."""
+    lists = [(p, [p + 1]) for p in range(0, 6000, 2)] + [(p, list(range(10_000, 10_150))) for p in range(10_000, 10_150, 2)]
+    pairs, sizes = friend_pairs(spark.createDataFrame(lists, "person_id long, friend_ids array<long>")), []
+
+    def kept(df):
+        df = materialize(df)
+        if "reach" in df.columns:
+            sizes.append(df.agg(F.max(F.octet_length("reach"))).first()[0])
+        return df
+
+    monkeypatch.setattr(social, "materialize", kept)
+    got = [r.n_pairs for r in pairs_within_hops(pairs, 3).orderBy("hops").collect()]
+    assert got == pytest.approx(within([tuple(r) for r in pairs.collect()], 3), rel=0.06)
+    assert len(sizes) == 2 and max(sizes) <= 128
+
+
+def test_few_people_are_counted_exactly(spark):
+    pairs = spark.createDataFrame([(p, p + 1) for p in range(63)], "a long, b long")
+    assert [r.n_pairs for r in pairs_within_hops(pairs, 6).orderBy("hops").collect()] == [63, 125, 186, 246, 305, 363]
+
+
 def test_forecasts_repeat_a_strict_week_and_shrink_noise(spark):
     first, start, draw = date(2023, 1, 4), date(2024, 1, 10), random.Random(2)
     days = [first + timedelta(d) for d in range((start - first).days + 28)]
