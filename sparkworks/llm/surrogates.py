Surrogates: look for personal data only where it can start

Symptom: replacing personal data kept Python busy for over 900 CPU seconds per GB of documents, though few texts hold any.
Evidence: a profile puts 96% of the time into one regular expression, which tried every kind of entity at every character; in texts with names, the search for further mentions took twice as long again, as it compared each character with hundreds of rare lower-case letters one by one.
Fix: a short pattern first finds numbers, titles, forenames and e-mail users, and the full expression is tried only there; the search for mentions tests for the start of a word first, and letters beyond U+FFFF have a set of their own.
Effect: at 0.6 GB of input CPU 534 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4080 -> 731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 101 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 269 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ import hashlib
 import os
 import re
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -81,8 +81,10 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 PLACE = {c: (a, i) for a, letters in enumerate(ALPHABETS) for i, c in enumerate(letters)}
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
-#: Ahead of a letter that is a capital, or of a script without case.
-_CAPITAL = f"(?![{''.join(c for c in map(chr, range(sys.maxunicode + 1)) if c.islower())}])"
+_LOWER = [c for c in map(chr, range(sys.maxunicode + 1)) if c.islower()]
+#: Ahead of a letter that is a capital, or of a script without case.  Characters beyond U+FFFF are
+#: compared one by one, so they have a set of their own that others skip.
+_CAPITAL = "(?![{}]|(?=[\U00010000-\U0010FFFF])[{}])".format(*("".join(c for c in _LOWER if (c > "\uFFFF") == rare) for rare in (False, True)))
 #: Titles that are ordinary words too: only a capital makes the next word a name.
 _NOUNS = "Miss|Frau|Madame|Señora|Herr|Monsieur|Señor"
 _TITLES = "|".join([*FEMALE_TITLES, *MALE_TITLES, *TITLES])
@@ -97,7 +99,7 @@ PARTICLES = frozenset("de la las los lo del della di da dos das du van den der v
 _SURNAME = rf"(?:[DLOdl]['’])?{_CAPITAL}(?:[^\W\d_]{{2,}}|[^\W\d_a-zA-Z])(?:-[^\W\d_]+)?"
 _WORD = re.compile(r"[^\W\d_]+")
 #: A word that may mention a name again; after a German article it is a noun, as in "der Koch".
-_CAPITALISED = re.compile("".join(rf"(?<!\b{a}\x20)" for a in "der Der die Die das Das dem den des ein Ein eine Eine einen einem".split()) + rf"\b{_CAPITAL}[^\W\d_]+\b")
+_CAPITALISED = re.compile(rf"(?<!\w)(?=[^\W\d_]){_CAPITAL}" + "".join(rf"(?<!\b{a}\x20)" for a in "der Der die Die das Das dem den des ein Ein eine Eine einen einem".split()) + r"[^\W\d_]+\b")
 ENTITIES = re.compile(rf"""
     (?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
@@ -109,9 +111,24 @@ ENTITIES = re.compile(rf"""
         (?!(?:{_NOUNS})\x20(?!{_CAPITAL}|{_PARTICLES}))(?:(?:{_TITLES})\b\.?\x20)+(?P<named>{_FIRST}*{_PARTICLES}?{_NAME}(?:\x20{_PARTICLES}?{_SURNAME})?)
       | (?P<forename>{_FORENAMES})(?:-(?:{_FORENAMES}))?\x20{_FIRST}*{_PARTICLES}?{_SURNAME})
 """, re.VERBOSE)
+#: Where an entity other than an e-mail address can start: at a number, a title or a forename.
+_START = re.compile(rf"(?=[A-ZÀ-Þ\d+(])(?:(?<!\d)(?=[\d+(])|(?<!\w)(?=[A-Z]{{2}}\d|(?:{_TITLES}|{_FORENAMES})\b))")
+_USER = re.compile(r"(?<![\w.+-])[\w.+-]++@")
 LISTED = frozenset(FEMALE + MALE + EITHER + SURNAMES)
 
 
+def entities(text: str) -> Iterator[re.Match]:
+    """The matches of ``ENTITIES`` in order, which is tried only where one can start."""
+    starts = [m.start() for m in _START.finditer(text)]
+    if "@" in text:
+        starts = sorted({*starts, *(m.start() for m in _USER.finditer(text))})
+    end = 0
+    for start in starts:
+        if start >= end and (m := ENTITIES.match(text, start)):
+            yield m
+            end = m.end()
+
+
 class Surrogates:
     """Stand-ins under one secret key."""
 
@@ -196,7 +213,7 @@ class Surrogates:
 
         Every part of a name that the text holds in full is replaced wherever
         it stands alone, also with a genitive s."""
-        found = list(ENTITIES.finditer(text))
+        found = list(entities(text))
         names = {w for m in found if m["named"] or m["forename"] for w in _WORD.findall(m["named"] or m[0]) if len(w) > 1 and not w[0].islower()}
         out, at, count = [], 0, len(found)
 

@@ -3,6 +3,7 @@ import time
 
 import pytest
 
+from sparkworks.llm import surrogates
 from sparkworks.llm.surrogates import EITHER, FEMALE, MALE, SURNAMES, Surrogates, checked, luhn, private_documents, replace_personal_data
 
 MADE_UP = Surrogates(b"a key for tests")
@@ -72,6 +73,19 @@ def test_documents(spark, odd_dir):
     assert replace_personal_data(docs.limit(0), b"k").collect() == []
 
 
+def test_entities_are_tried_only_where_they_can_start(monkeypatch):
+    """Invented people and numbers, next to marks and letters that matter for where an entity starts."""
+    parts = ["Anna", "Schmidt", "Herr", "Dr.", "van der", "王伟", "é", "𝒶", "_", "-", ".", "+", "(", "v", "AB", "1.2.3.4", "jo.doe@mail.example.com", "@", "4111 1111 1111 1111",
+             "DE89 3704 0044 0532 0130 00", "078-05-1120", "+49 30 1234567", "(555) 010-4477", "٣٤"]
+    pattern = surrogates.ENTITIES
+    for text in [a + x + b + y + c for a in parts for b in parts for c in parts for x, y in (("", ""), (" ", " "), ("", " "))]:
+        assert [m.regs for m in surrogates.entities(text)] == [m.regs for m in pattern.finditer(text)], text
+
+    monkeypatch.setattr(surrogates, "ENTITIES", None)  # so that any try would fail
+    prose = "The Garden was quiet. Im Haus saß die Katze, Und Niemand kam; x-ray, e.g. this, stays. " * 3
+    assert MADE_UP.text(prose) == (prose, 0)
+
+
 def test_long_unbroken_texts_take_linear_time():
     start = time.process_time()
     for text in ("x" * 1_000_000, "a." * 500_000, "a-B" * 300_000, "1" * 500_000):
