@@ -65,6 +65,32 @@ def test_mutual_friends_matches_brute_force(spark):
     assert got == want
 
 
+def test_mutual_friends_of_odd_lists(spark):
+    """Nulls, empty lists, repeated people and ids, one-sided friendships and people in their own lists."""
+    rng = np.random.default_rng(13)
+    rows = [(int(p), [int(x) if x else None for x in rng.integers(0, 25, rng.integers(0, 9))]) for p in rng.integers(1, 25, 60)]
+    rows += [(None, [1, 2, 3]), (30, None), (31, []), (31, [31, 1]), (1, [31])]
+    df = spark.createDataFrame(rows, "person_id long, friend_ids array<long>")
+    lists = {}
+    for p, fs in rows:
+        if p is not None:
+            lists.setdefault(p, []).extend(f for f in fs or [] if f is not None)
+    got = [(r.a, r.b, r.common) for r in social.mutual_friends(df).collect()]
+    want, _ = brute_mutual(lists)
+    assert sorted(got) == sorted((a, b, common) for (a, b), common in want.items())
+    assert social.mutual_friends(df.limit(0)).collect() == []
+
+
+def test_triangles_are_looked_for_once_and_never_from_a_hub(spark):
+    """Seven people who all list each other, and one whom 500 others and they list."""
+    rows = [(p, [f for f in range(1, 8) if f != p] + [99]) for p in range(1, 8)] + [(p, [99]) for p in range(1000, 1500)]
+    df = spark.createDataFrame(rows, "person_id long, friend_ids array<long>")
+    pairs = social.friend_pairs(df, sides=True)
+    mentions = pairs.selectExpr("explode(array(a, b)) as p").groupBy("p").count().withColumnRenamed("count", "n")
+    matched = {frozenset((r.u, r.x, r.y)) for r in social.friends_to_match(pairs, mentions).collect()}
+    assert social.friends_to_match(pairs, mentions).count() == len(matched) == 8 * 7 * 6 // 6
+
+
 def test_adjacency_lines_round_trip(spark):
     lists = [(1, [3, 2, 2]), (2, []), (10, [1])]
     df = spark.createDataFrame(lists, "person_id long, friend_ids array<long>")
