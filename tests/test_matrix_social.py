@@ -1,6 +1,7 @@
 import numpy as np
 
-from sparkworks.operators import matrix, social
+from sparkworks.operators import matrix, ordering, social
+from sparkworks.plans import social as jobs
 
 
 def test_sparse_matmul_matches_dense(spark):
@@ -91,6 +92,22 @@ def test_triangles_are_looked_for_once_and_never_from_a_hub(spark):
     assert social.friends_to_match(pairs, mentions).count() == len(matched) == 8 * 7 * 6 // 6
 
 
+def test_numbered_pairs_are_joined_once(spark, monkeypatch):
+    """Sorting reads its input twice, so what is sorted must not be worked out anew by joins."""
+    sorted_plans = []
+
+    def with_position(df, *args):
+        sorted_plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return ordering.with_position(df, *args)
+
+    monkeypatch.setattr(jobs, "with_position", with_position)
+    lines = spark.createDataFrame([("2 -> 1 3 3",), ("1 -> 2 3",), ("3 -> 1 2 4",), ("4 -> ",), (" -> 1 2",), (None,)], "value string")
+    rows = [tuple(r) for r in jobs.nonempty_mutual_friends(lines).orderBy("pos").collect()]
+    assert rows == [(1, 1, 2, [3]), (2, 1, 3, [2]), (3, 2, 3, [1])]
+    assert jobs.nonempty_mutual_friends(lines.limit(0)).collect() == []
+    assert len(sorted_plans) == 2 and not any("Join" in plan or "Exchange" in plan for plan in sorted_plans)
+
+
 def test_adjacency_lines_round_trip(spark):
     lists = [(1, [3, 2, 2]), (2, []), (10, [1])]
     df = spark.createDataFrame(lists, "person_id long, friend_ids array<long>")
